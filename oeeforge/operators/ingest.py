@@ -132,29 +132,30 @@ def reject_condition_events(
     ).drop("_st", "_co")
 
 
-def close_condition_events(
-    events: DataFrame,
-    stations: DataFrame,
-    conditions: DataFrame,
-    bucket_seconds: int = NEXT_START_BUCKET_SECONDS,
-) -> DataFrame:
-    """Closed, typed state intervals, one row per (start, station, condition).
+INTERVAL_KEY = ["event_time", "station_id", "condition_id"]
 
-    The end is the given ``date_to``, else the station's next strictly later
-    start among valid rows, else the start itself.  ``duration_seconds`` is
-    the elapsed time rounded half away from zero, never below 0 (a reversed
-    interval keeps its end).  Of repeated keys the earliest arrival wins,
-    ties to the smallest source id.
-    """
-    valid = valid_condition_events(events, stations, conditions)
-    keys = ["event_time", "station_id", "condition_id"]
-    first = valid.groupBy(*keys).agg(
+
+def first_arrivals(valid: DataFrame) -> DataFrame:
+    """One row per (start, station, condition): the earliest arrival, ties
+    to the smallest source id.  Columns: the key, loaded_at, id, given_end,
+    condition_type."""
+    w = valid.groupBy(*INTERVAL_KEY).agg(
         F.min(F.struct("loaded_at", "id", "given_end", "condition_type")).alias("_w")
     )
+    return w.select(*INTERVAL_KEY, "_w.loaded_at", "_w.id", "_w.given_end", "_w.condition_type")
+
+
+def close_first_arrivals(
+    first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS
+) -> DataFrame:
+    """Close intervals of first-arrival rows (see :func:`first_arrivals`):
+    the end is the given end, else the station's next strictly later start
+    among the rows, else the start; the duration is elapsed seconds rounded
+    half away from zero, at least 0."""
     starts = first.select("station_id", "event_time").distinct()
     nxt = next_start_per_station(starts, bucket_seconds)
     closed = first.join(nxt, ["station_id", "event_time"], "left")
-    end = F.coalesce(F.col("_w.given_end"), F.col("next_start"), F.col("event_time"))
+    end = F.coalesce(F.col("given_end"), F.col("next_start"), F.col("event_time"))
     secs = exact_ratio(elapsed_micros("event_time", end), F.lit(1_000_000), scale=0)
     return closed.select(
         "event_time",
@@ -162,11 +163,31 @@ def close_condition_events(
         "condition_id",
         end.alias("end_time"),
         F.greatest(secs, F.lit(0.0)).cast("int").alias("duration_seconds"),
-        F.col("_w.id").alias("source_event_id"),
-        F.col("_w.condition_type").alias("condition_type"),
+        F.col("id").alias("source_event_id"),
+        "condition_type",
     )
 
 
+def close_condition_events(
+    events: DataFrame,
+    stations: DataFrame,
+    conditions: DataFrame,
+    bucket_seconds: int = NEXT_START_BUCKET_SECONDS,
+) -> DataFrame:
+    """Closed, typed state intervals, one row per (start, station, condition).
+
+    The end is the given ``date_to``, else the station's next strictly later
+    start among valid rows, else the start itself.  ``duration_seconds`` is
+    the elapsed time rounded half away from zero, never below 0 (a reversed
+    interval keeps its end).  Of repeated keys the earliest arrival wins,
+    ties to the smallest source id.  De-duplicating before closing is
+    equivalent (a key's copies share its start) and keeps copies of a hot
+    key out of the later joins.
+    """
+    valid = valid_condition_events(events, stations, conditions)
+    return close_first_arrivals(first_arrivals(valid), bucket_seconds)
+
+
 def with_start_day(intervals: DataFrame) -> DataFrame:
     """Adds ``start_day``, the UTC date of ``event_time``."""
     return intervals.withColumn("start_day", utc_day("event_time"))

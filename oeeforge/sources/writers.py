@@ -122,6 +122,7 @@ def upsert(
     path: str,
     keys: list[str],
     partition_by: list[str] | None = None,
+    replace_keys: DataFrame | None = None,
 ) -> None:
     """``INSERT ... ON CONFLICT DO UPDATE``: batch rows replace stored rows
     of the same key, other stored rows stay.  Keys are never deleted.
@@ -129,6 +130,11 @@ def upsert(
     With ``partition_by`` only the partitions the batch touches are read,
     merged and rewritten (dynamic partition overwrite); the others are not
     opened.  A batch hitting one key twice is rejected.
+
+    ``replace_keys`` (optional, with the key columns) lists keys whose
+    stored rows are dropped unless the batch holds them again: a recomputed
+    slice of the table that may have lost rows.  Its partitions must be
+    among the batch's or listed in it.
     """
     reject_duplicate_keys(batch, keys)
     batch = batch.select(*batch.columns)
@@ -136,10 +142,15 @@ def upsert(
         _write(batch, path, "overwrite", partition_by)
         return
     existing = spark.read.parquet(path).select(*batch.columns)
+    drop_keys = batch.select(*keys)
+    if replace_keys is not None:
+        drop_keys = drop_keys.unionByName(replace_keys.select(*keys))
     if partition_by:
-        touched = batch.select(*partition_by).distinct()
-        existing = existing.join(touched, partition_by, "left_semi")
-    merged = materialize(_anti(existing, batch, keys).unionByName(batch))
+        touched = batch.select(*partition_by)
+        if replace_keys is not None and all(c in replace_keys.columns for c in partition_by):
+            touched = touched.unionByName(replace_keys.select(*partition_by))
+        existing = existing.join(touched.distinct(), partition_by, "left_semi")
+    merged = materialize(_anti(existing, drop_keys, keys).unionByName(batch))
     if partition_by:
         prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
