@@ -22,7 +22,9 @@ OEE = "oee_daily"
 
 def _stream(spark: SparkSession, root: str, name: str, source: str | None, files_per_trigger: int):
     schema = read_table(spark, root, name).schema
-    path = source or table_path(root, name)
+    # The file source wants a folder or a glob; a one-character class turns
+    # the table's own path into a glob matching just that file or folder.
+    path = source or table_path(root, name).replace(".parquet", "[.]parquet")
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
