@@ -123,7 +123,8 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, out: str, stations,
     old_end = None
     if path_exists(spark, int_path):
         old = spark.read.parquet(int_path).join(bounds, "station_id").where(F.col("event_time") >= F.col("_from"))
-        old_end = old.groupBy("station_id").agg(F.max("end_time").alias("_old_end"))
+        # computed before the upsert below replaces the files it reads
+        old_end = materialize(old.groupBy("station_id").agg(F.max("end_time").alias("_old_end")))
     upsert(spark, reclosed, int_path, ["start_day", *INTERVAL_KEY], ["start_day"])
     span = reclosed.groupBy("station_id").agg(
         F.min("event_time").alias("_first"), F.max(F.greatest("end_time", "event_time")).alias("_last")
