@@ -62,35 +62,6 @@ def _semi(df: DataFrame, ref: DataFrame, col: str, ref_col: str = "id") -> DataF
     return df.join(ids, df[col] == ids["_ref_id"], "left_semi")
 
 
-def next_start_per_station(
-    starts: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS
-) -> DataFrame:
-    """For distinct ``(station_id, event_time)`` rows, the station's next
-    strictly later start as ``next_start`` (NULL for the last one).
-
-    ``lead`` runs inside (station, time bucket) partitions; a bucket's last
-    start takes the first start of the station's next non-empty bucket,
-    found by a window over the per-bucket minima (one row per station and
-    bucket).  No window partition ever holds a whole station.
-    """
-    bucket_micros = bucket_seconds * 1_000_000
-    b = starts.withColumn(
-        "_bucket", F.floor(F.unix_micros("event_time") / F.lit(bucket_micros))
-    )
-    w_in = Window.partitionBy("station_id", "_bucket").orderBy("event_time")
-    inner = b.withColumn("_lead", F.lead("event_time").over(w_in))
-    firsts = b.groupBy("station_id", "_bucket").agg(F.min("event_time").alias("_first"))
-    w_b = Window.partitionBy("station_id").orderBy("_bucket")
-    firsts = firsts.select(
-        "station_id", "_bucket", F.lead("_first").over(w_b).alias("_next_bucket_first")
-    )
-    return inner.join(firsts, ["station_id", "_bucket"], "inner").select(
-        "station_id",
-        "event_time",
-        F.coalesce("_lead", "_next_bucket_first").alias("next_start"),
-    )
-
-
 def parse_condition_events(events: DataFrame) -> DataFrame:
     """Typed view of landing condition events: UTC start and given end."""
     return events.select(
@@ -145,6 +116,37 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     return w.select(*INTERVAL_KEY, "_w.loaded_at", "_w.id", "_w.given_end", "_w.condition_type")
 
 
+def with_next_start(first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS) -> DataFrame:
+    """Adds ``next_start``: the station's next strictly later start among
+    the rows (NULL for the last one).
+
+    A range window over (station, time bucket) partitions finds the
+    earliest later start inside the row's bucket; a bucket's last starts
+    take the first start of the station's next non-empty bucket, from a
+    window over the per-bucket minima (one row per station and bucket).
+    The minima are aggregated from the already-partitioned window output
+    and joined back on the same keys, so the rows are shuffled once and no
+    window partition ever holds a whole station.
+    """
+    bucket_micros = bucket_seconds * 1_000_000
+    us = F.unix_micros("event_time")
+    b = first.withColumn("_us", us).withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_micros)))
+    later = (
+        Window.partitionBy("station_id", "_bucket")
+        .orderBy("_us")
+        .rangeBetween(1, Window.unboundedFollowing)
+    )
+    w = b.withColumn("_next_in", F.min("event_time").over(later))
+    mins = w.groupBy("station_id", "_bucket").agg(F.min("event_time").alias("_first"))
+    by_bucket = Window.partitionBy("station_id").orderBy("_bucket")
+    nb = mins.select("station_id", "_bucket", F.lead("_first").over(by_bucket).alias("_next_bucket"))
+    return (
+        w.join(nb, ["station_id", "_bucket"], "left")
+        .withColumn("next_start", F.coalesce("_next_in", "_next_bucket"))
+        .drop("_us", "_bucket", "_next_in", "_next_bucket")
+    )
+
+
 def close_first_arrivals(
     first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS
 ) -> DataFrame:
@@ -152,9 +154,7 @@ def close_first_arrivals(
     the end is the given end, else the station's next strictly later start
     among the rows, else the start; the duration is elapsed seconds rounded
     half away from zero, at least 0."""
-    starts = first.select("station_id", "event_time").distinct()
-    nxt = next_start_per_station(starts, bucket_seconds)
-    closed = first.join(nxt, ["station_id", "event_time"], "left")
+    closed = with_next_start(first, bucket_seconds)
     end = F.coalesce(F.col("given_end"), F.col("next_start"), F.col("event_time"))
     secs = exact_ratio(elapsed_micros("event_time", end), F.lit(1_000_000), scale=0)
     return closed.select(
