@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql import functions as F
 
 NODE_SCHEMA = "tree int, node int, feature int, split double, left int, right int, leaf_path double"
@@ -172,7 +173,7 @@ def isolation_forest(
             )
         )
     bc = spark.sparkContext.broadcast(forest)
-    out_schema = filled.schema.add("anomaly_score", "double")
+    out_schema = StructType(filled.schema.fields + [StructField("anomaly_score", DoubleType())])
     scored = filled.mapInPandas(_scorer(work, bc, average_path(psi)), out_schema).drop(*work)
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > threshold)
 

@@ -53,6 +53,17 @@ BOOKING_COLUMNS = [
 NEXT_START_BUCKET_SECONDS = 3600
 
 
+def first_by(order: list, carry: list[str]) -> Column:
+    """``min`` over a struct that orders rows by ``order`` and then, among
+    rows equal in it, prefers the copy with the most filled-in ``carry``
+    fields (non-NULL before NULL, then the smaller value).  A partial
+    aggregate: copies of one key are combined map-side."""
+    fields = list(order)
+    for c in carry:
+        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    return F.min(F.struct(*fields))
+
+
 def _ids(df: DataFrame, col: str = "id") -> DataFrame:
     return df.select(F.col(col).alias("_ref_id")).where(F.col("_ref_id").isNotNull()).distinct()
 
@@ -111,7 +122,7 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     to the smallest source id.  Columns: the key, loaded_at, id, given_end,
     condition_type."""
     w = valid.groupBy(*INTERVAL_KEY).agg(
-        F.min(F.struct("loaded_at", "id", "given_end", "condition_type")).alias("_w")
+        first_by(["loaded_at", "id"], ["given_end", "condition_type"]).alias("_w")
     )
     return w.select(*INTERVAL_KEY, "_w.loaded_at", "_w.id", "_w.given_end", "_w.condition_type")
 
@@ -220,19 +231,9 @@ def load_unit_bookings(
     """
     v = _valid_bookings(bookings, stations, work_orders)
     first = v.groupBy(F.col("id").alias("booking_id"), "station_id").agg(
-        F.min(
-            F.struct(
-                "loaded_at",
-                F.col("state").isNull().alias("_state_null"),
-                "state",
-                "workorder_id",
-                "failed_id",
-                "serial_number_id",
-                "date_of_booking",
-                "mesure_id",
-                "real_cycle_time",
-                "type",
-            )
+        first_by(
+            ["loaded_at", F.col("state").isNull().alias("_state_null"), "state"],
+            ["workorder_id", "failed_id", "serial_number_id", "date_of_booking", "mesure_id", "real_cycle_time", "type"],
         ).alias("_w")
     )
     ct = _cycle_text("_w.real_cycle_time").try_cast("decimal(38,18)")
@@ -276,17 +277,9 @@ def load_bookings_lenient(bookings: DataFrame) -> DataFrame:
         F.col("date_of_booking").isNotNull() & F.col("station_id").isNotNull()
     )
     first = b.groupBy("id").agg(
-        F.min(
-            F.struct(
-                "loaded_at",
-                "station_id",
-                F.col("state").isNull().alias("_state_null"),
-                "state",
-                "workorder_id",
-                "failed_id",
-                "date_of_booking",
-                "real_cycle_time",
-            )
+        first_by(
+            ["loaded_at", "station_id", F.col("state").isNull().alias("_state_null"), "state"],
+            ["workorder_id", "failed_id", "date_of_booking", "real_cycle_time"],
         ).alias("_w")
     )
     return first.select(
@@ -335,7 +328,7 @@ def load_work_orders(work_orders: DataFrame) -> DataFrame:
         "workorder_desc",
     )
     rest = [c for c in WORK_ORDER_COLUMNS if c != "id"]
-    one = typed.groupBy("id").agg(F.min(F.struct(*rest)).alias("_w"))
+    one = typed.groupBy("id").agg(first_by([], rest).alias("_w"))
     return one.select("id", *[F.col(f"_w.{c}").alias(c) for c in rest])
 
 
