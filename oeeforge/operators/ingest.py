@@ -117,14 +117,15 @@ def reject_condition_events(
 INTERVAL_KEY = ["event_time", "station_id", "condition_id"]
 
 
-def first_arrivals(valid: DataFrame) -> DataFrame:
+def first_arrivals(valid: DataFrame, labels: bool = True) -> DataFrame:
     """One row per (start, station, condition): the earliest arrival, ties
-    to the smallest source id.  Columns: the key, loaded_at, id, given_end,
-    condition_type."""
-    w = valid.groupBy(*INTERVAL_KEY).agg(
-        first_by(["loaded_at", "id"], ["given_end", "condition_type"]).alias("_w")
-    )
-    return w.select(*INTERVAL_KEY, "_w.loaded_at", "_w.id", "_w.given_end", "_w.condition_type")
+    to the smallest source id, then to the copy with an end, then with a
+    label.  Columns: the key, loaded_at, id, given_end and, with
+    ``labels``, condition_type (without it the label column is not read,
+    and the other values are those of the labelled load)."""
+    carry = ["given_end", "condition_type"] if labels else ["given_end"]
+    w = valid.groupBy(*INTERVAL_KEY).agg(first_by(["loaded_at", "id"], carry).alias("_w"))
+    return w.select(*INTERVAL_KEY, "_w.loaded_at", "_w.id", *[f"_w.{c}" for c in carry])
 
 
 def with_next_start(first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS) -> DataFrame:
@@ -168,6 +169,7 @@ def close_first_arrivals(
     closed = with_next_start(first, bucket_seconds)
     end = F.coalesce(F.col("given_end"), F.col("next_start"), F.col("event_time"))
     secs = exact_ratio(elapsed_micros("event_time", end), F.lit(1_000_000), scale=0)
+    label = ["condition_type"] if "condition_type" in first.columns else []
     return closed.select(
         "event_time",
         "station_id",
@@ -175,7 +177,7 @@ def close_first_arrivals(
         end.alias("end_time"),
         F.greatest(secs, F.lit(0.0)).cast("int").alias("duration_seconds"),
         F.col("id").alias("source_event_id"),
-        "condition_type",
+        *label,
     )
 
 
@@ -184,6 +186,7 @@ def close_condition_events(
     stations: DataFrame,
     conditions: DataFrame,
     bucket_seconds: int = NEXT_START_BUCKET_SECONDS,
+    labels: bool = True,
 ) -> DataFrame:
     """Closed, typed state intervals, one row per (start, station, condition).
 
@@ -191,12 +194,14 @@ def close_condition_events(
     start among valid rows, else the start itself.  ``duration_seconds`` is
     the elapsed time rounded half away from zero, never below 0 (a reversed
     interval keeps its end).  Of repeated keys the earliest arrival wins,
-    ties to the smallest source id.  De-duplicating before closing is
+    ties to the smallest source id.  Without ``labels`` the output has no
+    ``condition_type`` and the label column is not read.  De-duplicating
+    before closing is
     equivalent (a key's copies share its start) and keeps copies of a hot
     key out of the later joins.
     """
     valid = valid_condition_events(events, stations, conditions)
-    return close_first_arrivals(first_arrivals(valid), bucket_seconds)
+    return close_first_arrivals(first_arrivals(valid, labels), bucket_seconds)
 
 
 def with_start_day(intervals: DataFrame) -> DataFrame:
@@ -218,37 +223,66 @@ def _valid_bookings(bookings: DataFrame, stations: DataFrame, work_orders: DataF
     )
 
 
+#: Payload columns of a booking, in tie-break order: among copies of one key
+#: with the same arrival time and state, the copy with a booking time wins,
+#: then one with a cycle time, then one with a failure id, and so on.  A
+#: load that needs only a prefix of this list reads only those columns and
+#: still picks the same values.
+BOOKING_PAYLOAD = [
+    "date_of_booking",
+    "real_cycle_time",
+    "failed_id",
+    "workorder_id",
+    "serial_number_id",
+    "mesure_id",
+    "type",
+]
+
+
 def load_unit_bookings(
-    bookings: DataFrame, stations: DataFrame, work_orders: DataFrame
+    bookings: DataFrame,
+    stations: DataFrame,
+    work_orders: DataFrame,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Typed booking fact keyed by (booking_id, station_id).
 
     Keeps rows with a booking time, a known station and an order that is
     NULL or known.  Per key the earliest arrival wins, ties to the smallest
-    state text (NULL last).  The cycle time is trimmed, blanks and
+    state text (NULL last), then to the most complete copy
+    (:data:`BOOKING_PAYLOAD` order).  The cycle time is trimmed, blanks and
     ``'NULL'`` become NULL, and the number is rounded half away from zero to
     2 places; every other text column is copied as it is.
+
+    ``columns`` limits the output to the key, the state and the payload
+    prefix covering the columns asked for, so a KPI that needs the state
+    and the booking time does not read serial numbers; the values it gets
+    are those of the full load.
     """
+    if columns is None:
+        payload = BOOKING_PAYLOAD
+    else:
+        last = max([BOOKING_PAYLOAD.index(c) for c in columns if c in BOOKING_PAYLOAD], default=0)
+        payload = BOOKING_PAYLOAD[: last + 1]
     v = _valid_bookings(bookings, stations, work_orders)
     first = v.groupBy(F.col("id").alias("booking_id"), "station_id").agg(
-        first_by(
-            ["loaded_at", F.col("state").isNull().alias("_state_null"), "state"],
-            ["workorder_id", "failed_id", "serial_number_id", "date_of_booking", "mesure_id", "real_cycle_time", "type"],
-        ).alias("_w")
+        first_by(["loaded_at", F.col("state").isNull().alias("_state_null"), "state"], payload).alias("_w")
     )
     ct = _cycle_text("_w.real_cycle_time").try_cast("decimal(38,18)")
-    return first.select(
-        "booking_id",
-        F.col("_w.workorder_id").alias("workorder_id"),
-        "station_id",
-        F.col("_w.failed_id").alias("failed_id"),
-        F.col("_w.serial_number_id").alias("serial_number_id"),
-        F.col("_w.date_of_booking").alias("date_of_booking"),
-        F.col("_w.state").alias("state"),
-        F.col("_w.mesure_id").alias("mesure_id"),
-        F.round(ct, 2).cast("decimal(10,2)").alias("real_cycle_time"),
-        F.col("_w.type").alias("type"),
-    )
+    out = {
+        "booking_id": F.col("booking_id"),
+        "workorder_id": F.col("_w.workorder_id"),
+        "station_id": F.col("station_id"),
+        "failed_id": F.col("_w.failed_id"),
+        "serial_number_id": F.col("_w.serial_number_id"),
+        "date_of_booking": F.col("_w.date_of_booking"),
+        "state": F.col("_w.state"),
+        "mesure_id": F.col("_w.mesure_id"),
+        "real_cycle_time": F.round(ct, 2).cast("decimal(10,2)"),
+        "type": F.col("_w.type"),
+    }
+    keep = [c for c in BOOKING_COLUMNS if c in ("booking_id", "station_id", "state") or c in payload]
+    return first.select(*[out[c].alias(c) for c in keep])
 
 
 def reject_unit_bookings(

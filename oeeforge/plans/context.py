@@ -23,6 +23,7 @@ class Landing:
         self.spark = spark
         self.root = root
         self._raw: dict[str, DataFrame] = {}
+        self._bookings: dict[tuple, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -36,10 +37,35 @@ class Landing:
             self.raw("condition_events"), self.raw("stations"), self.raw("machine_conditions")
         )
 
+    @cached_property
+    def intervals_by_id(self) -> DataFrame:
+        """Closed intervals without the label column, for KPIs keyed on
+        condition ids."""
+        return ingest.close_condition_events(
+            self.raw("condition_events"), self.raw("stations"), self.raw("machine_conditions"), labels=False
+        )
+
     @cached_property
     def bookings(self) -> DataFrame:
+        """The full typed booking fact."""
         return ingest.load_unit_bookings(self.raw("unit_bookings"), self.raw("stations"), self.raw("work_orders"))
 
+    def bookings_with(self, *columns: str) -> DataFrame:
+        """The booking fact narrowed to the key, the state and ``columns``
+        (plus the columns before them in tie-break order), so the scan
+        reads only what the report needs."""
+        key = tuple(sorted(columns))
+        if key not in self._bookings:
+            self._bookings[key] = ingest.load_unit_bookings(
+                self.raw("unit_bookings"), self.raw("stations"), self.raw("work_orders"), list(columns)
+            )
+        return self._bookings[key]
+
+    @property
+    def daily_bookings(self) -> DataFrame:
+        """Bookings with state and booking time: all the daily KPIs need."""
+        return self.bookings_with("date_of_booking")
+
     @cached_property
     def work_orders(self) -> DataFrame:
         return ingest.load_work_orders(self.raw("work_orders"))
@@ -53,19 +79,19 @@ class Landing:
     # shared KPI frames
     @cached_property
     def oee_split(self) -> DataFrame:
-        return oee.oee_daily_split(self.intervals, self.bookings)
+        return oee.oee_daily_split(self.intervals_by_id, self.daily_bookings)
 
     @cached_property
     def oee_ideal(self) -> DataFrame:
-        return oee.oee_daily_ideal_cycle(self.intervals, self.bookings, self.raw("stations"))
+        return oee.oee_daily_ideal_cycle(self.intervals, self.daily_bookings, self.raw("stations"))
 
     @cached_property
     def mtbf(self) -> DataFrame:
-        return oee.mtbf_by_station(self.intervals)
+        return oee.mtbf_by_station(self.intervals_by_id)
 
     @cached_property
     def mttr(self) -> DataFrame:
-        return oee.mttr_by_station(self.intervals)
+        return oee.mttr_by_station(self.intervals_by_id)
 
     @cached_property
     def overview(self) -> DataFrame:
@@ -73,7 +99,7 @@ class Landing:
 
     @cached_property
     def quality_daily(self) -> DataFrame:
-        return quality.quality_kpi_daily(self.bookings, self.raw("stations"))
+        return quality.quality_kpi_daily(self.daily_bookings, self.raw("stations"))
 
     @cached_property
     def downtime_label(self) -> DataFrame:
@@ -89,7 +115,9 @@ class Landing:
 
     @cached_property
     def top_failure(self) -> DataFrame:
-        return losses.top_failure_group(self.bookings, self.raw("failure_types"), self.raw("failure_groups"))
+        return losses.top_failure_group(
+            self.bookings_with("failed_id"), self.raw("failure_types"), self.raw("failure_groups")
+        )
 
     @cached_property
     def top_loss(self) -> DataFrame:

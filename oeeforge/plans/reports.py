@@ -62,7 +62,7 @@ def load_station_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def split_intervals_by_day(spark: SparkSession, root: str) -> DataFrame:
     """State intervals cut at UTC midnights."""
-    return oee.split_slices(Landing(spark, root).intervals)
+    return oee.split_slices(Landing(spark, root).intervals_by_id)
 
 
 # ------------------------------------------------------------------ OEE
@@ -85,7 +85,7 @@ def oee_quality_missing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def availability_daily(spark: SparkSession, root: str) -> DataFrame:
-    return oee.availability_daily(Landing(spark, root).intervals)
+    return oee.availability_daily(Landing(spark, root).intervals_by_id)
 
 
 def oee_daily_ideal_cycle(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +93,7 @@ def oee_daily_ideal_cycle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def downtime_by_code(spark: SparkSession, root: str) -> DataFrame:
-    return oee.downtime_by_code(Landing(spark, root).intervals)
+    return oee.downtime_by_code(Landing(spark, root).intervals_by_id)
 
 
 def downtime_by_label(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +137,7 @@ def day_duration_audit(
     spark: SparkSession, root: str, station_id: int = 1, day: _dt.date = _dt.date(2026, 2, 10)
 ) -> DataFrame:
     """Spot check of one station-day (parameters ``station_id`` and ``day``)."""
-    return oee.day_duration_audit(Landing(spark, root).intervals, station_id, day)
+    return oee.day_duration_audit(Landing(spark, root).intervals_by_id, station_id, day)
 
 
 # -------------------------------------------------------------- quality
@@ -149,46 +149,46 @@ def quality_kpi_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def defect_rate_kpi_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return quality.defect_rate_kpi_daily(t.bookings, t.raw("stations"))
+    return quality.defect_rate_kpi_daily(t.daily_bookings, t.raw("stations"))
 
 
 def scrap_kpi_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return quality.scrap_kpi_daily(t.bookings, t.raw("stations"))
+    return quality.scrap_kpi_daily(t.daily_bookings, t.raw("stations"))
 
 
 def cycle_time_stats(spark: SparkSession, root: str) -> DataFrame:
-    return quality.cycle_time_stats(Landing(spark, root).bookings)
+    return quality.cycle_time_stats(Landing(spark, root).bookings_with("real_cycle_time"))
 
 
 def cycle_time_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
-    return quality.cycle_time_outliers_approx(Landing(spark, root).bookings)
+    return quality.cycle_time_outliers_approx(Landing(spark, root).bookings_with("real_cycle_time"))
 
 
 def station_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.station_summary(Landing(spark, root).bookings)
+    return quality.station_summary(Landing(spark, root).bookings_with("real_cycle_time"))
 
 
 def defect_rate_by_station(spark: SparkSession, root: str) -> DataFrame:
-    return quality.defect_rate_by_station(Landing(spark, root).bookings)
+    return quality.defect_rate_by_station(Landing(spark, root).daily_bookings)
 
 
 def line_quality_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return quality.line_quality_daily(t.bookings, t.raw("line_stations"))
+    return quality.line_quality_daily(t.daily_bookings, t.raw("line_stations"))
 
 
 def scrap_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return quality.scrap_by_day(Landing(spark, root).bookings)
+    return quality.scrap_by_day(Landing(spark, root).daily_bookings)
 
 
 def yield_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return quality.yield_by_day(Landing(spark, root).bookings)
+    return quality.yield_by_day(Landing(spark, root).daily_bookings)
 
 
 def failure_usage(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return quality.failure_usage(t.bookings, t.raw("failure_types"))
+    return quality.failure_usage(t.bookings_with("failed_id"), t.raw("failure_types"))
 
 
 def quality_by_station(spark: SparkSession, root: str) -> DataFrame:
@@ -283,7 +283,7 @@ def pareto_by_station(spark: SparkSession, root: str) -> DataFrame:
 
 def pareto_daily_mixed(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return losses.pareto_daily_mixed(t.intervals, t.bookings)
+    return losses.pareto_daily_mixed(t.intervals_by_id, t.daily_bookings)
 
 
 def pareto_daily_states(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +293,7 @@ def pareto_daily_states(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_ranking(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return losses.failure_ranking(t.bookings, t.raw("failure_groups"))
+    return losses.failure_ranking(t.bookings_with("failed_id"), t.raw("failure_groups"))
 
 
 def top_failure_group(spark: SparkSession, root: str) -> DataFrame:
@@ -337,7 +337,7 @@ def main_issue_alert(spark: SparkSession, root: str) -> DataFrame:
 
 def reliability_diagnostic(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return losses.reliability_diagnostic(t.mtbf, losses.pareto_daily_mixed(t.intervals, t.bookings))
+    return losses.reliability_diagnostic(t.mtbf, losses.pareto_daily_mixed(t.intervals_by_id, t.daily_bookings))
 
 
 # -------------------------------------------------------------- planning
@@ -385,12 +385,12 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def source_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return audit.source_coverage(t.intervals, t.bookings, t.raw("measurements"))
+    return audit.source_coverage(t.intervals_by_id, t.daily_bookings, t.raw("measurements"))
 
 
 def uncovered_stations(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return audit.uncovered_stations(t.bookings, t.intervals)
+    return audit.uncovered_stations(t.daily_bookings, t.intervals_by_id)
 
 
 def stagger_timestamps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -485,7 +485,7 @@ def inspect_taxonomy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remap_failure_ids(spark: SparkSession, root: str) -> DataFrame:
-    return repair.remap_failure_ids(Landing(spark, root).bookings)
+    return repair.remap_failure_ids(Landing(spark, root).bookings_with("failed_id"))
 
 
 def backfill_station_names(spark: SparkSession, root: str) -> DataFrame:
