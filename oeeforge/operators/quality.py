@@ -274,9 +274,9 @@ def _daily_exact(counts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def quality_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Daily quality KPI table rows; states must match exactly."""
-    c = _daily_exact(daily_booking_counts(bookings), stations)
+def quality_kpi_from_counts(counts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Quality KPI rows from :func:`daily_booking_counts` output."""
+    c = _daily_exact(counts, stations)
     t = F.col("total_bookings")
     return c.select(
         "production_day",
@@ -291,9 +291,9 @@ def quality_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def defect_rate_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Daily defect-rate KPI table rows; states must match exactly."""
-    c = _daily_exact(daily_booking_counts(bookings), stations)
+def defect_rate_kpi_from_counts(counts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Defect-rate KPI rows from :func:`daily_booking_counts` output."""
+    c = _daily_exact(counts, stations)
     defect = F.col("fail_exact") + F.col("scrap_exact")
     return c.select(
         "production_day",
@@ -308,9 +308,9 @@ def defect_rate_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame
     )
 
 
-def scrap_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Daily scrap KPI table rows; ``state = 'scrap'`` exactly."""
-    c = _daily_exact(daily_booking_counts(bookings), stations)
+def scrap_kpi_from_counts(counts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Scrap KPI rows from :func:`daily_booking_counts` output."""
+    c = _daily_exact(counts, stations)
     return c.select(
         "production_day",
         "station_id",
@@ -321,6 +321,21 @@ def scrap_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def quality_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Daily quality KPI table rows; states must match exactly."""
+    return quality_kpi_from_counts(daily_booking_counts(bookings), stations)
+
+
+def defect_rate_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Daily defect-rate KPI table rows; states must match exactly."""
+    return defect_rate_kpi_from_counts(daily_booking_counts(bookings), stations)
+
+
+def scrap_kpi_daily(bookings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Daily scrap KPI table rows; ``state = 'scrap'`` exactly."""
+    return scrap_kpi_from_counts(daily_booking_counts(bookings), stations)
+
+
 def failure_usage(bookings: DataFrame, failure_types: DataFrame) -> DataFrame:
     """Bookings per integer failure id, with the type's code and
     description when the id is known."""

@@ -126,7 +126,12 @@ class Landing:
     @cached_property
     def diagnosis(self) -> DataFrame:
         """Diagnosis with the reclassified level and the recommended action."""
-        return losses.diagnosis_table(self.top_failure, self.top_loss, self.oee_ideal, self.raw("stations"))
+        # the daily OEE here reads the same booking columns as the top
+        # failure group, so the booking fact is scanned once for both
+        oee_ideal = oee.oee_daily_ideal_cycle(
+            self.intervals, self.bookings_with("failed_id"), self.raw("stations")
+        )
+        return losses.diagnosis_table(self.top_failure, self.top_loss, oee_ideal, self.raw("stations"))
 
     @cached_property
     def wo_station(self) -> DataFrame:

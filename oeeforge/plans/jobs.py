@@ -140,23 +140,29 @@ def daily_kpi_refresh(spark: SparkSession, root: str, out: str | None = None) ->
     stored tables.
 
     The booking-day aggregate behind the three booking KPIs is computed
-    once and materialised; the intervals are closed once and materialised.
+    once and materialised, and so are the closed intervals and the
+    bookings (state and booking time only) that the other tables share.
     """
     out = out or new_run_dir(spark, "daily_kpi")
     t = Landing(spark, root)
     stations = t.raw("stations")
     intervals = materialize(t.intervals)
-    bookings = materialize(t.bookings)
-    q = quality.quality_kpi_daily(bookings, stations)
-    upsert(spark, q, f"{out}/quality_kpi", DAY_STATION, ["production_day"])
-    upsert(spark, quality.defect_rate_kpi_daily(bookings, stations), f"{out}/defect_rate_kpi", DAY_STATION, ["production_day"])
-    upsert(spark, quality.scrap_kpi_daily(bookings, stations), f"{out}/scrap_by_day_kpi", DAY_STATION, ["production_day"])
+    bookings = materialize(t.daily_bookings)
+    counts = materialize(oee.daily_booking_counts(bookings))
+    kpi = [
+        ("quality_kpi", quality.quality_kpi_from_counts),
+        ("defect_rate_kpi", quality.defect_rate_kpi_from_counts),
+        ("scrap_by_day_kpi", quality.scrap_kpi_from_counts),
+    ]
+    for table, build in kpi:
+        upsert(spark, build(counts, stations), f"{out}/{table}", DAY_STATION, ["production_day"], check_keys=False)
     upsert(
         spark,
         oee.oee_daily_ideal_cycle(intervals, bookings, stations),
         f"{out}/oee_kpi",
         DAY_STATION,
         ["production_day"],
+        check_keys=False,
     )
     upsert(
         spark,
@@ -164,6 +170,7 @@ def daily_kpi_refresh(spark: SparkSession, root: str, out: str | None = None) ->
         f"{out}/downtime_by_station_kpi",
         [*DAY_STATION, "downtime_type"],
         ["production_day"],
+        check_keys=False,
     )
     upsert(
         spark,
@@ -171,6 +178,7 @@ def daily_kpi_refresh(spark: SparkSession, root: str, out: str | None = None) ->
         f"{out}/pareto_losses_kpi",
         ["station_id", "production_day", "loss_type"],
         ["production_day"],
+        check_keys=False,
     )
     full_refresh(oee.mtbf_by_station(intervals), f"{out}/mtbf_kpi")
     full_refresh(oee.mttr_by_station(intervals), f"{out}/mttr_kpi")
@@ -238,7 +246,9 @@ def incremental_kpi_refresh(
         affected = stored.join(
             touched.withColumnRenamed("production_day", "booking_day"), ["booking_day", "station_id"], "left_semi"
         ).drop("booking_day")
-        upsert(spark, quality.quality_kpi_daily(affected, stations), kpi, DAY_STATION, ["production_day"])
+        upsert(
+            spark, quality.quality_kpi_daily(affected, stations), kpi, DAY_STATION, ["production_day"], check_keys=False
+        )
         spark.createDataFrame([(int(b),)], "batch long").write.mode("overwrite").parquet(marker)
     return spark.read.parquet(kpi).select(
         "production_day",

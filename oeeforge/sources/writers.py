@@ -123,6 +123,7 @@ def upsert(
     keys: list[str],
     partition_by: list[str] | None = None,
     replace_keys: DataFrame | None = None,
+    check_keys: bool = True,
 ) -> None:
     """``INSERT ... ON CONFLICT DO UPDATE``: batch rows replace stored rows
     of the same key, other stored rows stay.  Keys are never deleted.
@@ -135,9 +136,13 @@ def upsert(
     stored rows are dropped unless the batch holds them again: a recomputed
     slice of the table that may have lost rows.  Its partitions must be
     among the batch's or listed in it.
+
+    ``check_keys=False`` skips the duplicate check (one aggregation pass
+    over the batch) for batches whose keys are grouping keys by
+    construction.
     """
-    reject_duplicate_keys(batch, keys)
-    batch = batch.select(*batch.columns)
+    if check_keys:
+        reject_duplicate_keys(batch, keys)
     if not path_exists(spark, path):
         _write(batch, path, "overwrite", partition_by)
         return
