@@ -53,16 +53,21 @@ def store_intervals(spark: SparkSession, intervals: DataFrame, path: str) -> Dat
     The anti join against the stored keys carries ``start_day``, a
     partition column, so only the days present in the batch are scanned."""
     batch = ingest.with_start_day(intervals)
-    return insert_if_absent(spark, batch, path, ["start_day", *INTERVAL_KEY], partition_by=["start_day"])
+    return insert_if_absent(
+        spark, batch, path, ["start_day", *INTERVAL_KEY], partition_by=["start_day"], range_keys=["start_day"]
+    )
 
 
 def store_bookings(spark: SparkSession, bookings: DataFrame, path: str) -> DataFrame:
     """Insert bookings whose (booking_id, station_id) is new, laid out by
     UTC booking day.  The key lookup reads only the two key columns of the
-    stored fact (a resend may carry another booking time, so the day
-    cannot narrow it)."""
+    stored fact, within the batch's booking-id range (ids grow with time,
+    so row-group statistics skip most of the fact); a resend may carry
+    another booking time, so the day cannot narrow it."""
     batch = bookings.withColumn("booking_day", utc_day("date_of_booking"))
-    return insert_if_absent(spark, batch, path, ["booking_id", "station_id"], partition_by=["booking_day"])
+    return insert_if_absent(
+        spark, batch, path, ["booking_id", "station_id"], partition_by=["booking_day"], range_keys=["booking_id"]
+    )
 
 
 def write_time_partitioned_intervals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -95,20 +95,40 @@ def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None)
     w.parquet(path)
 
 
+def _within_batch_range(existing: DataFrame, batch: DataFrame, range_keys: list[str]) -> DataFrame:
+    """Stored rows whose ``range_keys`` lie within the batch's min/max:
+    the only ones that can share a key with it.  The bounds are literal
+    filters, so Parquet skips row groups (and partitions) outside them."""
+    if not range_keys:
+        return existing
+    b = batch.agg(*[F.min(k).alias(f"lo_{k}") for k in range_keys], *[F.max(k).alias(f"hi_{k}") for k in range_keys]).first()
+    for k in range_keys:
+        lo, hi = b[f"lo_{k}"], b[f"hi_{k}"]
+        if lo is None:
+            return existing.limit(0)
+        existing = existing.where(F.col(k).between(F.lit(lo), F.lit(hi)))
+    return existing
+
+
 def insert_if_absent(
     spark: SparkSession,
     batch: DataFrame,
     path: str,
     keys: list[str],
     partition_by: list[str] | None = None,
+    range_keys: list[str] | None = None,
 ) -> DataFrame:
     """``INSERT ... ON CONFLICT DO NOTHING``: existing rows win.
 
-    ``batch`` must already hold one row per key.  Returns the rows that were
+    ``batch`` must already hold one row per key.  ``range_keys`` (key
+    columns, not NULL) narrow the lookup of stored keys to the batch's
+    value range, which prunes partitions and Parquet row groups when the
+    stored data is laid out along them.  Returns the rows that were
     inserted (read back from the checkpoint, not recomputed).
     """
     if path_exists(spark, path):
-        existing = spark.read.parquet(path)
+        batch = materialize(batch)
+        existing = _within_batch_range(spark.read.parquet(path), batch, range_keys or [])
         new_rows = materialize(_anti(batch, existing, keys))
     else:
         new_rows = materialize(batch)

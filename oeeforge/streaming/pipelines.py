@@ -77,7 +77,32 @@ def stream_unit_bookings(
 # --------------------------------------------------------------- intervals
 
 
-def apply_event_batch(spark: SparkSession, batch: DataFrame, out: str, stations, conditions) -> DataFrame | None:
+def _predecessors(acc: DataFrame, mins: DataFrame, new_first: DataFrame, lookback_days: int) -> DataFrame:
+    """Per station of ``mins``: the latest stored start before the batch's
+    earliest start of that station (``_pred``).  Searched first in the
+    ``lookback_days`` before the batch (day partitions pruned), then, only
+    for stations with none there, in all earlier days."""
+    lo = new_first.agg(F.min("start_day")).first()[0]
+    since = F.date_sub(F.lit(lo), lookback_days)
+
+    def latest(rows: DataFrame, stations: DataFrame) -> DataFrame:
+        return (
+            rows.join(stations, "station_id")
+            .where(F.col("event_time") < F.col("_min_new"))
+            .groupBy("station_id")
+            .agg(F.max("event_time").alias("_pred"))
+        )
+
+    recent = materialize(latest(acc.where(F.col("start_day") >= since), mins))
+    missing = mins.join(recent, "station_id", "left_anti")
+    if missing.isEmpty():
+        return recent
+    return recent.unionByName(latest(acc.where(F.col("start_day") < since), missing))
+
+
+def apply_event_batch(
+    spark: SparkSession, batch: DataFrame, out: str, stations, conditions, lookback_days: int = 7
+) -> DataFrame | None:
     """One micro-batch of landing condition events.
 
     1. Valid rows are merged into the stored first arrivals (earliest
@@ -102,30 +127,35 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, out: str, stations,
         merged = ingest.first_arrivals(
             stored.select(*new_first.columns).unionByName(new_first).drop("start_day")
         ).withColumn("start_day", utc_day("event_time"))
-        upsert(spark, merged, acc_path, ["start_day", *INTERVAL_KEY], ["start_day"])
+        upsert(spark, merged, acc_path, ["start_day", *INTERVAL_KEY], ["start_day"], check_keys=False)
     else:
         insert_if_absent(spark, new_first, acc_path, ["start_day", *INTERVAL_KEY], ["start_day"])
     acc = spark.read.parquet(acc_path)
-    mins = new_first.groupBy("station_id").agg(F.min("event_time").alias("_min_new"))
-    pred = (
-        acc.join(mins, "station_id")
-        .where(F.col("event_time") < F.col("_min_new"))
-        .groupBy("station_id")
-        .agg(F.max("event_time").alias("_pred"))
+    mins = materialize(new_first.groupBy("station_id").agg(F.min("event_time").alias("_min_new")))
+    pred = _predecessors(acc, mins, new_first, lookback_days)
+    bounds = materialize(
+        mins.join(pred, "station_id", "left").select("station_id", F.coalesce("_pred", "_min_new").alias("_from"))
     )
-    bounds = mins.join(pred, "station_id", "left").select(
-        "station_id", F.coalesce("_pred", "_min_new").alias("_from")
+    first_day = bounds.agg(F.min(utc_day("_from"))).first()[0]
+    rows = (
+        acc.where(F.col("start_day") >= F.lit(first_day))
+        .join(bounds, "station_id")
+        .where(F.col("event_time") >= F.col("_from"))
     )
-    rows = acc.join(bounds, "station_id").where(F.col("event_time") >= F.col("_from"))
     reclosed = materialize(
         ingest.close_first_arrivals(rows.drop("_from", "start_day")).withColumn("start_day", utc_day("event_time"))
     )
     old_end = None
     if path_exists(spark, int_path):
-        old = spark.read.parquet(int_path).join(bounds, "station_id").where(F.col("event_time") >= F.col("_from"))
+        old = (
+            spark.read.parquet(int_path)
+            .where(F.col("start_day") >= F.lit(first_day))
+            .join(bounds, "station_id")
+            .where(F.col("event_time") >= F.col("_from"))
+        )
         # computed before the upsert below replaces the files it reads
         old_end = materialize(old.groupBy("station_id").agg(F.max("end_time").alias("_old_end")))
-    upsert(spark, reclosed, int_path, ["start_day", *INTERVAL_KEY], ["start_day"])
+    upsert(spark, reclosed, int_path, ["start_day", *INTERVAL_KEY], ["start_day"], check_keys=False)
     span = reclosed.groupBy("station_id").agg(
         F.min("event_time").alias("_first"), F.max(F.greatest("end_time", "event_time")).alias("_last")
     )
@@ -170,7 +200,8 @@ def refresh_oee_days(spark: SparkSession, out: str, pairs: DataFrame) -> None:
         return
     pairs = materialize(pairs.distinct())
     rng = pairs.groupBy("station_id").agg(F.min("production_day").alias("_d0"), F.max("production_day").alias("_d1"))
-    iv = spark.read.parquet(int_path).join(rng, "station_id")
+    last_day = rng.agg(F.max("_d1")).first()[0]
+    iv = spark.read.parquet(int_path).where(F.col("start_day") <= F.lit(last_day)).join(rng, "station_id")
     iv = iv.where((utc_day("event_time") <= F.col("_d1")) & (utc_day("end_time") >= F.col("_d0")))
     iv = iv.drop("_d0", "_d1", "start_day")
     if path_exists(spark, bk_path):
@@ -185,7 +216,7 @@ def refresh_oee_days(spark: SparkSession, out: str, pairs: DataFrame) -> None:
                                    "serial_number_id string, date_of_booking timestamp, state string, "
                                    "mesure_id string, real_cycle_time decimal(10,2), type string").select(*empty)
     e9 = oee.oee_daily_split(iv, bk).join(pairs, DAY_STATION, "left_semi")
-    upsert(spark, e9, f"{out}/{OEE}", DAY_STATION, ["production_day"], replace_keys=pairs)
+    upsert(spark, e9, f"{out}/{OEE}", DAY_STATION, ["production_day"], replace_keys=pairs, check_keys=False)
 
 
 def stream_oee_daily(
