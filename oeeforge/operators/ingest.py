@@ -397,6 +397,25 @@ def load_failure_types(
     ).dropDuplicates(["failure_type_id"])
 
 
+def load_dimension(
+    src: DataFrame, columns: dict[str, str], key: str = "id", defaults: dict | None = None
+) -> DataFrame:
+    """Project a landing master table into a typed dimension.
+
+    ``columns`` maps output names to Spark types (cast strictly, so bad
+    data is not hidden); ``defaults`` fills NULLs or adds missing columns
+    (an ``is_active`` flag, an audit time).  One row per ``key``.
+    """
+    defaults = defaults or {}
+    cols = []
+    for name, dtype in columns.items():
+        c = F.col(name).cast(dtype) if name in src.columns else F.lit(None).cast(dtype)
+        if name in defaults:
+            c = F.coalesce(c, F.lit(defaults[name]).cast(dtype))
+        cols.append(c.alias(name))
+    return src.select(*cols).dropDuplicates([key])
+
+
 def load_station_dimension(stations: DataFrame) -> DataFrame:
     """Typed station dimension: active flag defaulting to true and the
     display name every report uses."""

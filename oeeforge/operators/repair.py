@@ -168,9 +168,10 @@ def find_orphans(types: DataFrame, groups: DataFrame) -> DataFrame:
 
 def purge_generated_orphans(types: DataFrame, groups: DataFrame) -> DataFrame:
     """All failure types except those both orphaned and generated."""
-    f = _orphan_flag(types, groups)
-    gen = F.col("failure_type_code").startswith(GENERATED_PREFIX)
-    return f.where(~(F.col("_orphan") & gen)).drop("_orphan").select(*types.columns)
+    from oeeforge.sources.maintenance import delete_using
+
+    victims = find_orphans(types, groups).where(F.col("failure_type_code").startswith(GENERATED_PREFIX))
+    return delete_using(types, victims, ["failure_type_id"])
 
 
 def orphan_counts(types: DataFrame, groups: DataFrame) -> DataFrame:
@@ -308,14 +309,7 @@ def remap_failure_ids(bookings: DataFrame, mapping: dict | None = None) -> DataF
 def backfill_station_names(kpi: DataFrame, stations: DataFrame) -> DataFrame:
     """Refresh the copied station name from the station master where the
     station exists (even to a NULL name); other rows keep theirs."""
-    s = stations.select(F.col("id").alias("station_id"), F.col("name").alias("_name"), F.lit(True).alias("_hit"))
-    s = s.dropDuplicates(["station_id"])
-    j = kpi.join(s, "station_id", "left")
-    return j.select(
-        *[
-            F.when(F.col("_hit"), F.col("_name")).otherwise(F.col("station_name")).alias("station_name")
-            if c == "station_name"
-            else F.col(c)
-            for c in kpi.columns
-        ]
-    )
+    from oeeforge.sources.maintenance import update_from
+
+    s = stations.select(F.col("id").alias("station_id"), "name").dropDuplicates(["station_id"])
+    return update_from(kpi, s, ["station_id"], {"station_name": "name"})

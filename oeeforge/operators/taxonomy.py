@@ -90,3 +90,20 @@ def classify(col: Column | str, mapping: dict, default: str | None = None) -> Co
     for k, v in mapping.items():
         expr = F.when(c == k, v) if expr is None else expr.when(c == k, v)
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def seed_lookups(spark) -> tuple:
+    """The two literal lookup tables as DataFrames: condition classes with
+    their six flags, and the stations with a nominal rate."""
+    classes = spark.createDataFrame(
+        [
+            (cid, cls, cls == "RUN", cls == "BREAKDOWN", cls == "PLANNED_STOP", cls == "SETUP", cls == "MICRO_STOP", cls == "WAITING")
+            for cid, cls in sorted(LIFETIME_CLASSES.items())
+        ],
+        "condition_id long, condition_class string, is_run boolean, is_failure boolean, "
+        "is_planned_stop boolean, is_setup boolean, is_micro_stop boolean, is_waiting boolean",
+    )
+    rates = spark.createDataFrame(
+        [(sid, float(NOMINAL_RATE_PPH)) for sid in NOMINAL_RATE_STATIONS], "station_id long, nominal_rate_pph double"
+    )
+    return classes, rates

@@ -92,6 +92,20 @@ def mart_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
     out = out or new_run_dir(spark, "mart")
     t = Landing(spark, root)
     full_refresh(ingest.load_station_dimension(t.raw("stations")), f"{out}/stations")
+    full_refresh(
+        ingest.load_dimension(
+            t.raw("machine_conditions"),
+            {"id": "bigint", "group_id": "bigint", "condition_name": "string", "condition_description": "string"},
+        ),
+        f"{out}/conditions",
+    )
+    full_refresh(
+        ingest.load_dimension(
+            t.raw("failure_groups"), {"id": "bigint", "failure_group_name": "string", "failure_group_desc": "string"}
+        ),
+        f"{out}/failure_groups",
+    )
+    full_refresh(quality.line_members(t.raw("line_stations")), f"{out}/line_stations")
     insert_if_absent(spark, t.work_orders, f"{out}/work_orders", ["id"])
     insert_if_absent(spark, t.assignments, f"{out}/active_workorders", ["id"])
     insert_if_absent(
@@ -119,6 +133,9 @@ def mart_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
         out,
         [
             "stations",
+            "conditions",
+            "failure_groups",
+            "line_stations",
             "work_orders",
             "active_workorders",
             "failure_types",

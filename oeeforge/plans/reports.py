@@ -494,3 +494,28 @@ def backfill_station_names(spark: SparkSession, root: str) -> DataFrame:
     return repair.backfill_station_names(p, t.raw("stations")).select(
         "station_id", "production_day", "loss_type", "station_name"
     )
+
+
+# ------------------------------------------------------------ publishing
+
+
+def report_names() -> list[str]:
+    """Names of every report of this module."""
+    import inspect
+    import sys
+
+    mod = sys.modules[__name__]
+    return sorted(
+        n
+        for n, f in inspect.getmembers(mod, inspect.isfunction)
+        if f.__module__ == __name__ and not n.startswith("_") and n not in ("report_names", "publish_views")
+    )
+
+
+def publish_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register reports as temporary views (``CREATE OR REPLACE``) for SQL
+    users; views stay lazy and are recomputed on each read."""
+    names = names or report_names()
+    for n in names:
+        globals()[n](spark, root).createOrReplaceTempView(n)
+    return names

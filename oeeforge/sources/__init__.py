@@ -1,5 +1,6 @@
 """Reading landing tables and writing KPI tables."""
 
+from oeeforge.sources.maintenance import add_column_if_absent, delete_using, update_from, update_where
 from oeeforge.sources.tables import LANDING_TABLES, read_table, read_tables
 from oeeforge.sources.writers import (
     checkpoint_root,
@@ -16,6 +17,10 @@ from oeeforge.sources.writers import (
 
 __all__ = [
     "LANDING_TABLES",
+    "add_column_if_absent",
+    "delete_using",
+    "update_from",
+    "update_where",
     "checkpoint_root",
     "full_refresh",
     "insert_if_absent",

@@ -111,3 +111,15 @@ def test_daily_refresh_tables_equal_reports(spark, sf0001, tmp_path):
 def test_taxonomy_repair_leaves_no_generated_orphans(spark, sf0001, tmp_path):
     checks = {r.check: (r.before, r.after) for r in jobs.failure_taxonomy_repair(spark, sf0001, str(tmp_path / "t")).collect()}
     assert checks["generated_orphans"][1] == 0
+
+
+def test_mart_refresh_serves_the_batch_reports(spark, sf0001, tmp_path):
+    out = str(tmp_path / "mart")
+    jobs.mart_refresh(spark, sf0001, out)
+    again = {r.table_name: r.row_count for r in jobs.mart_refresh(spark, sf0001, out).collect()}
+    bookings = spark.read.parquet(f"{out}/bookings").drop("booking_day")
+    _same(bookings.select(*reports.ingest_unit_bookings(spark, sf0001).columns), reports.ingest_unit_bookings(spark, sf0001))
+    assert again["machine_condition_data"] == reports.ingest_condition_events(spark, sf0001).count()
+    cols = reports.oee_daily_split(spark, sf0001).columns
+    _same(spark.read.parquet(f"{out}/kpi_oee_daily").select(*cols), reports.oee_daily_split(spark, sf0001))
+    _same(spark.read.parquet(f"{out}/kpi_station_summary"), reports.station_summary(spark, sf0001))
