@@ -47,8 +47,11 @@ def quality_by_station(qty: DataFrame) -> DataFrame:
 
 
 def line_members(line_stations: DataFrame) -> DataFrame:
-    """Distinct (line_id, line_name, station_id) memberships."""
-    return line_stations.select("line_id", "line_name", "station_id").distinct()
+    """Distinct (line_id, station_id) memberships with one name per line
+    (the smallest, should copies of a membership spell it differently)."""
+    names = line_stations.groupBy("line_id").agg(F.min("line_name").alias("line_name"))
+    pairs = line_stations.select("line_id", "station_id").distinct()
+    return pairs.join(names, "line_id").select("line_id", "line_name", "station_id")
 
 
 def quality_by_line(qty: DataFrame, line_stations: DataFrame) -> DataFrame:
