@@ -25,13 +25,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Fact tables whose rows are parsed and aggregated row by row.
+FACT_TABLES = ("condition_events", "unit_bookings", "quantity_reports", "measurements")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``.
 
     The read is lazy: Catalyst prunes columns and pushes filters into the
-    Parquet scan of whatever the caller selects.
+    Parquet scan of whatever the caller selects.  A fact table stored in
+    fewer splits (files or row groups) than the cluster has cores is spread
+    round-robin over the cores first, so its parsing and first aggregation
+    are not left to one task; a large table is read as it is.
     """
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    if name in FACT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
