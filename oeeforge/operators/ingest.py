@@ -69,7 +69,10 @@ def _ids(df: DataFrame, col: str = "id") -> DataFrame:
 
 
 def _semi(df: DataFrame, ref: DataFrame, col: str, ref_col: str = "id") -> DataFrame:
-    ids = _ids(ref, ref_col)
+    """Rows of ``df`` whose ``col`` is an id of ``ref``.  A semi join keeps
+    each row once whatever the repeats in ``ref``, so no distinct is
+    needed."""
+    ids = ref.select(F.col(ref_col).alias("_ref_id"))
     return df.join(ids, df[col] == ids["_ref_id"], "left_semi")
 
 
