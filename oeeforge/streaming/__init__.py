@@ -10,9 +10,17 @@ trigger keeps the query running.
 """
 
 from oeeforge.streaming.pipelines import (
+    start_condition_events_stream,
+    start_unit_bookings_stream,
     stream_condition_events,
     stream_oee_daily,
     stream_unit_bookings,
 )
 
-__all__ = ["stream_condition_events", "stream_oee_daily", "stream_unit_bookings"]
+__all__ = [
+    "start_condition_events_stream",
+    "start_unit_bookings_stream",
+    "stream_condition_events",
+    "stream_oee_daily",
+    "stream_unit_bookings",
+]

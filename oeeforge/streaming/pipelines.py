@@ -4,6 +4,7 @@ they keep current."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from oeeforge.functions import utc_day
@@ -28,11 +29,13 @@ def _stream(spark: SparkSession, root: str, name: str, source: str | None, files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
+def _run(stream: DataFrame, handler, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Drain what has landed and wait (``interval`` None), or keep running
+    with a micro-batch every ``interval`` and return the running query."""
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
+    w = w.trigger(availableNow=True) if interval is None else w.trigger(processingTime=interval)
     q = w.start()
-    if once:
+    if interval is None:
         q.awaitTermination()
     return q
 
@@ -266,3 +269,30 @@ def stream_oee_daily(
         "quality_pct",
         "oee_pct",
     )
+
+
+def start_unit_bookings_stream(
+    spark: SparkSession, root: str, out: str, interval: str = "1 minute", source: str | None = None
+) -> StreamingQuery:
+    """Run the booking load continuously, one micro-batch per
+    ``interval``; stop it with ``query.stop()`` and restart it later with
+    the same ``out`` to resume."""
+    stations, work_orders = read_table(spark, root, "stations"), read_table(spark, root, "work_orders")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_booking_batch(spark, batch, batch_id, out, stations, work_orders)
+
+    return _run(_stream(spark, root, "unit_bookings", source, 1), handle, f"{out}/_checkpoint/bookings", interval)
+
+
+def start_condition_events_stream(
+    spark: SparkSession, root: str, out: str, interval: str = "1 minute", source: str | None = None
+) -> StreamingQuery:
+    """Run the interval load continuously, one micro-batch per
+    ``interval``; restartable from ``out``."""
+    stations, conditions = read_table(spark, root, "stations"), read_table(spark, root, "machine_conditions")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_event_batch(spark, batch, out, stations, conditions)
+
+    return _run(_stream(spark, root, "condition_events", source, 1), handle, f"{out}/_checkpoint/events", interval)

@@ -123,3 +123,19 @@ def test_mart_refresh_serves_the_batch_reports(spark, sf0001, tmp_path):
     cols = reports.oee_daily_split(spark, sf0001).columns
     _same(spark.read.parquet(f"{out}/kpi_oee_daily").select(*cols), reports.oee_daily_split(spark, sf0001))
     _same(spark.read.parquet(f"{out}/kpi_station_summary"), reports.station_summary(spark, sf0001))
+
+
+def test_continuous_booking_stream_stops_and_resumes(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/unit_bookings.parquet")
+    parts = _arrival_parts(raw, n_parts=2)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    parts[0].coalesce(1).write.mode("append").parquet(src)
+    q = streaming.start_unit_bookings_stream(spark, sf0001, out, interval="1 second", source=src)
+    q.processAllAvailable()
+    q.stop()
+    parts[1].coalesce(1).write.mode("append").parquet(src)
+    q = streaming.start_unit_bookings_stream(spark, sf0001, out, interval="1 second", source=src)
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(f"{out}/bookings").select(*reports.ingest_unit_bookings(spark, sf0001).columns)
+    _same(got, reports.ingest_unit_bookings(spark, sf0001))
