@@ -432,7 +432,6 @@ def load_station_dimension(stations: DataFrame) -> DataFrame:
 
 
 def station_names(stations: DataFrame) -> DataFrame:
-    """(station_id, station_name) for joining display names onto KPIs."""
-    return stations.select(
-        F.col("id").alias("station_id"), F.col("name").alias("_station_master_name")
-    ).dropDuplicates(["station_id"])
+    """(station_id, _n): the stored name of each station, for joining
+    display names onto KPI rows (see :func:`oeeforge.functions.station_name`)."""
+    return stations.select(F.col("id").alias("station_id"), F.col("name").alias("_n")).dropDuplicates(["station_id"])

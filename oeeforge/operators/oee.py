@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from oeeforge.functions import day_start, exact_ratio, station_name, utc_day
 from oeeforge.functions.columns import MICROS_PER_HOUR, MICROS_PER_MINUTE
+from oeeforge.operators.ingest import station_names
 from oeeforge.operators.states import interval_micros, lifetime_states
 from oeeforge.operators.taxonomy import (
     BREAKDOWN_CONDITION,
@@ -453,9 +454,7 @@ def oee_daily_ideal_cycle(
     pn = F.when(p_cap, F.lit(100)).otherwise(nb * (100 * ideal_cycle_s * 1_000_000)).cast(dec)
     pd_ = F.when(p_cap, F.lit(1)).otherwise(prod).cast(dec)
     oee = exact_ratio(an * pn * good.cast(dec), ad * pd_ * nb.cast(dec) * F.lit(100).cast(dec))
-    names = stations.select(F.col("id").alias("station_id"), F.col("name").alias("_n")).dropDuplicates(
-        ["station_id"]
-    )
+    names = station_names(stations)
     out = j.select(
         "production_day",
         "station_id",
@@ -505,9 +504,7 @@ def downtime_by_label(
     a = i.groupBy("production_day", "station_id", F.col("condition_type").alias("downtime_type")).agg(
         F.sum("micros").alias("m"), F.count(F.lit(1)).alias("downtime_events")
     )
-    names = stations.select(F.col("id").alias("station_id"), F.col("name").alias("_n")).dropDuplicates(
-        ["station_id"]
-    )
+    names = station_names(stations)
     return a.join(names, "station_id", "left").select(
         "production_day",
         "station_id",

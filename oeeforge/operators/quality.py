@@ -13,15 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oeeforge.functions import exact_ratio, int_text, station_name, utc_day
+from oeeforge.operators.ingest import station_names
 from oeeforge.operators.oee import daily_booking_counts, quantity_sums
 
 
-def _names(stations: DataFrame) -> DataFrame:
-    return stations.select(F.col("id").alias("station_id"), F.col("name").alias("_n")).dropDuplicates(
-        ["station_id"]
-    )
-
-
 def _pct(n, d, scale=2):
     return exact_ratio(n, d, scale=scale, times=100)
 
@@ -272,7 +267,7 @@ def yield_by_day(bookings: DataFrame, min_volume: int = 10) -> DataFrame:
 
 
 def _daily_exact(counts: DataFrame, stations: DataFrame) -> DataFrame:
-    return counts.join(_names(stations), "station_id", "left").withColumn(
+    return counts.join(station_names(stations), "station_id", "left").withColumn(
         "station_name", station_name("_n", "station_id")
     )
 
