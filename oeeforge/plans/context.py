@@ -87,11 +87,13 @@ class Landing:
 
     @cached_property
     def mtbf(self) -> DataFrame:
-        return oee.mtbf_by_station(self.intervals_by_id)
+        """MTBF per station from the labelled intervals, which the reports
+        combining it with label-based KPIs already read."""
+        return oee.mtbf_by_station(self.intervals)
 
     @cached_property
     def mttr(self) -> DataFrame:
-        return oee.mttr_by_station(self.intervals_by_id)
+        return oee.mttr_by_station(self.intervals)
 
     @cached_property
     def overview(self) -> DataFrame:

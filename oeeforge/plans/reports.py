@@ -141,12 +141,12 @@ def machine_efficiency(spark: SparkSession, root: str) -> DataFrame:
 
 def mtbf_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Mean time between failures per station."""
-    return Landing(spark, root).mtbf
+    return oee.mtbf_by_station(Landing(spark, root).intervals_by_id)
 
 
 def mttr_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Mean time to repair per station."""
-    return Landing(spark, root).mttr
+    return oee.mttr_by_station(Landing(spark, root).intervals_by_id)
 
 
 def day_duration_audit(
@@ -394,7 +394,8 @@ def main_issue_alert(spark: SparkSession, root: str) -> DataFrame:
 def reliability_diagnostic(spark: SparkSession, root: str) -> DataFrame:
     """Per-station MTBF with the dominant mixed loss and a criticality level."""
     t = Landing(spark, root)
-    return losses.reliability_diagnostic(t.mtbf, losses.pareto_daily_mixed(t.intervals_by_id, t.daily_bookings))
+    mtbf = oee.mtbf_by_station(t.intervals_by_id)
+    return losses.reliability_diagnostic(mtbf, losses.pareto_daily_mixed(t.intervals_by_id, t.daily_bookings))
 
 
 # -------------------------------------------------------------- planning
@@ -464,7 +465,7 @@ def stagger_timestamps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = Landing(spark, root)
     if as_of is None:
         as_of = t.raw("condition_events").agg(F.max("loaded_at")).first()[0]
-    return audit.stagger_timestamps(t.mtbf, as_of)
+    return audit.stagger_timestamps(oee.mtbf_by_station(t.intervals_by_id), as_of)
 
 
 def oee_completeness(spark: SparkSession, root: str) -> DataFrame:
