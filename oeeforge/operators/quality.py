@@ -390,3 +390,25 @@ def cycle_time_outliers_approx(bookings: DataFrame, accuracy: int = 10_000) -> D
 def booking_day(bookings: DataFrame) -> DataFrame:
     """Bookings with their UTC booking day."""
     return bookings.withColumn("production_day", utc_day("date_of_booking"))
+
+
+def measurement_limit_violations(measurements: DataFrame) -> DataFrame:
+    """Per UTC day of measurement and station: measurements, those with
+    both limits and a value, those outside their limits (strictly), and
+    the out-of-limit share of the checkable ones (NULL when none).  NULL
+    stations and times form their own groups."""
+    v, lo, hi = F.col("measure_value"), F.col("lower_limit"), F.col("upper_limit")
+    checkable = v.isNotNull() & lo.isNotNull() & hi.isNotNull()
+    a = measurements.groupBy(utc_day("book_date").alias("production_day"), "station_id").agg(
+        F.count(F.lit(1)).alias("measurements"),
+        F.count_if(checkable).alias("checked"),
+        F.count_if(checkable & ((v < lo) | (v > hi))).alias("out_of_limits"),
+    )
+    return a.select(
+        "production_day",
+        "station_id",
+        "measurements",
+        "checked",
+        "out_of_limits",
+        _pct(F.col("out_of_limits"), F.col("checked")).alias("out_of_limits_pct"),
+    )

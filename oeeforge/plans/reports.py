@@ -218,6 +218,11 @@ def failure_usage(spark: SparkSession, root: str) -> DataFrame:
     return quality.failure_usage(t.bookings_with("failed_id"), t.raw("failure_types"))
 
 
+def measurement_limit_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and station, process measurements outside their limits."""
+    return quality.measurement_limit_violations(Landing(spark, root).raw("measurements"))
+
+
 def quality_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime quality per station from quantity reports."""
     return quality.quality_by_station(Landing(spark, root).raw("quantity_reports"))
