@@ -306,6 +306,13 @@ def kpi_forecast(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.kpi_forecast(Landing(spark, root).oee_ideal)
 
 
+def station_day_features(spark: SparkSession, root: str) -> DataFrame:
+    """Station-day KPI vectors (OEE, defect rate, downtime minutes, MTBF,
+    MTTR) that multivariate anomaly methods consume."""
+    t = Landing(spark, root)
+    return iforest.station_day_features(t.overview, t.quality_daily, t.downtime_label)
+
+
 def isolation_forest(spark: SparkSession, root: str, n_trees: int = 100, seed: int = 42) -> DataFrame:
     """Isolation-forest score of every station-day."""
     t = Landing(spark, root)
