@@ -51,6 +51,8 @@ BOOKING_COLUMNS = [
 #: up with a window; the bucket's last row takes the next bucket's first
 #: start.  Bounds the window partition of a busy station.
 NEXT_START_BUCKET_SECONDS = 3600
+#: A bucket holding more rows than this is split into one-second buckets.
+MAX_BUCKET_ROWS = 5_000_000
 
 
 def first_by(order: list, carry: list[str]) -> Column:
@@ -131,21 +133,42 @@ def first_arrivals(valid: DataFrame, labels: bool = True) -> DataFrame:
     return w.select(*INTERVAL_KEY, "_w.loaded_at", "_w.id", *[f"_w.{c}" for c in carry])
 
 
-def with_next_start(first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS) -> DataFrame:
+def with_next_start(
+    first: DataFrame,
+    bucket_seconds: int = NEXT_START_BUCKET_SECONDS,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    fine_seconds: int = 1,
+) -> DataFrame:
     """Adds ``next_start``: the station's next strictly later start among
     the rows (NULL for the last one).
 
     A range window over (station, time bucket) partitions finds the
     earliest later start inside the row's bucket; a bucket's last starts
     take the first start of the station's next non-empty bucket, from a
-    window over the per-bucket minima (one row per station and bucket).
-    The minima are aggregated from the already-partitioned window output
-    and joined back on the same keys, so the rows are shuffled once and no
-    window partition ever holds a whole station.
+    window over the per-bucket minima (one row per station and bucket), so
+    no window partition holds a whole station.  A bucket with more than
+    ``max_bucket_rows`` rows (a station flooding events) is cut into
+    ``fine_seconds`` buckets instead; the list of such buckets is at most
+    rows / ``max_bucket_rows`` long, so it is broadcast.  Buckets are keyed
+    by their start in microseconds, so coarse and fine buckets interleave
+    in time order.
     """
-    bucket_micros = bucket_seconds * 1_000_000
-    us = F.unix_micros("event_time")
-    b = first.withColumn("_us", us).withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_micros)))
+    coarse = bucket_seconds * 1_000_000
+    fine = fine_seconds * 1_000_000
+    us = F.col("_us")
+    b = first.withColumn("_us", F.unix_micros("event_time")).withColumn(
+        "_coarse", F.floor(us / F.lit(coarse)) * F.lit(coarse)
+    )
+    hot = (
+        b.groupBy("station_id", "_coarse")
+        .count()
+        .where(F.col("count") > max_bucket_rows)
+        .select("station_id", "_coarse", F.lit(True).alias("_hot"))
+    )
+    b = b.join(F.broadcast(hot), ["station_id", "_coarse"], "left")
+    b = b.withColumn(
+        "_bucket", F.when(F.col("_hot"), F.floor(us / F.lit(fine)) * F.lit(fine)).otherwise(F.col("_coarse"))
+    ).drop("_coarse", "_hot")
     later = (
         Window.partitionBy("station_id", "_bucket")
         .orderBy("_us")
@@ -163,13 +186,13 @@ def with_next_start(first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SE
 
 
 def close_first_arrivals(
-    first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS
+    first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
 ) -> DataFrame:
     """Close intervals of first-arrival rows (see :func:`first_arrivals`):
     the end is the given end, else the station's next strictly later start
     among the rows, else the start; the duration is elapsed seconds rounded
     half away from zero, at least 0."""
-    closed = with_next_start(first, bucket_seconds)
+    closed = with_next_start(first, bucket_seconds, max_bucket_rows)
     end = F.coalesce(F.col("given_end"), F.col("next_start"), F.col("event_time"))
     secs = exact_ratio(elapsed_micros("event_time", end), F.lit(1_000_000), scale=0)
     label = ["condition_type"] if "condition_type" in first.columns else []
@@ -190,6 +213,7 @@ def close_condition_events(
     conditions: DataFrame,
     bucket_seconds: int = NEXT_START_BUCKET_SECONDS,
     labels: bool = True,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Closed, typed state intervals, one row per (start, station, condition).
 
@@ -204,7 +228,7 @@ def close_condition_events(
     key out of the later joins.
     """
     valid = valid_condition_events(events, stations, conditions)
-    return close_first_arrivals(first_arrivals(valid, labels), bucket_seconds)
+    return close_first_arrivals(first_arrivals(valid, labels), bucket_seconds, max_bucket_rows)
 
 
 def with_start_day(intervals: DataFrame) -> DataFrame:
