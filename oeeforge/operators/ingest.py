@@ -174,14 +174,18 @@ def with_next_start(
         .orderBy("_us")
         .rangeBetween(1, Window.unboundedFollowing)
     )
-    w = b.withColumn("_next_in", F.min("event_time").over(later))
-    mins = w.groupBy("station_id", "_bucket").agg(F.min("event_time").alias("_first"))
+    whole = Window.partitionBy("station_id", "_bucket")
+    w = b.withColumn("_next_in", F.min("event_time").over(later)).withColumn(
+        "_bmin", F.min("event_time").over(whole)
+    )
+    # grouped on the window's own partitioning: no new shuffle, no rescan
+    mins = w.groupBy("station_id", "_bucket").agg(F.min("_bmin").alias("_first"))
     by_bucket = Window.partitionBy("station_id").orderBy("_bucket")
     nb = mins.select("station_id", "_bucket", F.lead("_first").over(by_bucket).alias("_next_bucket"))
     return (
         w.join(nb, ["station_id", "_bucket"], "left")
         .withColumn("next_start", F.coalesce("_next_in", "_next_bucket"))
-        .drop("_us", "_bucket", "_next_in", "_next_bucket")
+        .drop("_us", "_bucket", "_next_in", "_next_bucket", "_bmin")
     )
 
 
