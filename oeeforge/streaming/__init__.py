@@ -11,6 +11,7 @@ trigger keeps the query running.
 
 from oeeforge.streaming.pipelines import (
     start_condition_events_stream,
+    start_oee_stream,
     start_unit_bookings_stream,
     stream_condition_events,
     stream_oee_daily,
@@ -19,6 +20,7 @@ from oeeforge.streaming.pipelines import (
 
 __all__ = [
     "start_condition_events_stream",
+    "start_oee_stream",
     "start_unit_bookings_stream",
     "stream_condition_events",
     "stream_oee_daily",

@@ -222,6 +222,48 @@ def refresh_oee_days(spark: SparkSession, out: str, pairs: DataFrame) -> None:
     upsert(spark, e9, f"{out}/{OEE}", DAY_STATION, ["production_day"], replace_keys=pairs, check_keys=False)
 
 
+def oee_stream_query(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    event_source: str | None = None,
+    booking_source: str | None = None,
+    files_per_trigger: int = 1,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """One streaming query over both landing streams (a union of tagged
+    rows), so every micro-batch, holding events, bookings or both, is
+    applied by a single writer: events re-close intervals, bookings are
+    inserted, and the station-days either touched are recomputed."""
+    stations, conditions = read_table(spark, root, "stations"), read_table(spark, root, "machine_conditions")
+    work_orders = read_table(spark, root, "work_orders")
+    ev = _stream(spark, root, "condition_events", event_source, files_per_trigger)
+    bk = _stream(spark, root, "unit_bookings", booking_source, files_per_trigger)
+    both = ev.select(
+        F.struct(*ev.columns).alias("event"), F.lit(None).cast(bk.schema).alias("booking")
+    ).unionByName(bk.select(F.lit(None).cast(ev.schema).alias("event"), F.struct(*bk.columns).alias("booking")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        events = batch.where(F.col("event").isNotNull()).select("event.*")
+        books = batch.where(F.col("booking").isNotNull()).select("booking.*")
+        touched = []
+        if not events.isEmpty():
+            span = apply_event_batch(spark, events, out, stations, conditions)
+            if span is not None:
+                touched.append(
+                    span.select(F.explode(F.sequence("first_day", "last_day")).alias("production_day"), "station_id")
+                )
+        if not books.isEmpty():
+            ins = apply_booking_batch(spark, books, batch_id, out, stations, work_orders)
+            touched.append(ins.select(F.col("booking_day").alias("production_day"), "station_id"))
+        if touched:
+            pairs = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1])
+            refresh_oee_days(spark, out, pairs)
+
+    return _run(both, handle, f"{out}/_checkpoint/oee", interval)
+
+
 def stream_oee_daily(
     spark: SparkSession,
     root: str,
@@ -233,27 +275,13 @@ def stream_oee_daily(
     """Keep the midnight-split daily OEE current from landing events and
     bookings, revising every day a late row touches.
 
-    Each stream keeps its stored fact as above; after each micro-batch the
-    station-days it touched are recomputed from both stored facts and
-    upserted.  The two streams are drained one after the other, so the
-    OEE table has a single writer.
+    Both landing streams feed one query (see :func:`oee_stream_query`), so
+    the stored facts and the OEE table have a single writer; each
+    micro-batch recomputes the station-days it touched from both stored
+    facts.  Drains what has landed and returns the OEE table.
     """
     out = out or new_run_dir(spark, "stream_oee")
-    stations, conditions = read_table(spark, root, "stations"), read_table(spark, root, "machine_conditions")
-    work_orders = read_table(spark, root, "work_orders")
-
-    def on_events(batch: DataFrame, batch_id: int) -> None:
-        span = apply_event_batch(spark, batch, out, stations, conditions)
-        if span is not None:
-            pairs = span.select("station_id", F.explode(F.sequence("first_day", "last_day")).alias("production_day"))
-            refresh_oee_days(spark, out, pairs)
-
-    def on_bookings(batch: DataFrame, batch_id: int) -> None:
-        ins = apply_booking_batch(spark, batch, batch_id, out, stations, work_orders)
-        refresh_oee_days(spark, out, ins.select(F.col("booking_day").alias("production_day"), "station_id"))
-
-    _run(_stream(spark, root, "condition_events", event_source, files_per_trigger), on_events, f"{out}/_checkpoint/events")
-    _run(_stream(spark, root, "unit_bookings", booking_source, files_per_trigger), on_bookings, f"{out}/_checkpoint/bookings")
+    oee_stream_query(spark, root, out, event_source, booking_source, files_per_trigger)
     return spark.read.parquet(f"{out}/{OEE}").select(
         "production_day",
         "station_id",
@@ -296,3 +324,11 @@ def start_condition_events_stream(
         apply_event_batch(spark, batch, out, stations, conditions)
 
     return _run(_stream(spark, root, "condition_events", source, 1), handle, f"{out}/_checkpoint/events", interval)
+
+
+def start_oee_stream(
+    spark: SparkSession, root: str, out: str, interval: str = "1 minute", **sources
+) -> StreamingQuery:
+    """Run the daily OEE stream continuously, one micro-batch per
+    ``interval``; restartable from ``out``."""
+    return oee_stream_query(spark, root, out, interval=interval, **sources)
