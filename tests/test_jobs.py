@@ -139,3 +139,12 @@ def test_continuous_booking_stream_stops_and_resumes(spark, sf0001, tmp_path):
     q.stop()
     got = spark.read.parquet(f"{out}/bookings").select(*reports.ingest_unit_bookings(spark, sf0001).columns)
     _same(got, reports.ingest_unit_bookings(spark, sf0001))
+
+
+def test_continuous_oee_stream_equals_batch(spark, sf0001, tmp_path):
+    out = str(tmp_path / "oee")
+    q = streaming.start_oee_stream(spark, sf0001, out, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    cols = reports.oee_daily_split(spark, sf0001).columns
+    _same(spark.read.parquet(f"{out}/oee_daily").select(*cols), reports.oee_daily_split(spark, sf0001))
