@@ -114,6 +114,16 @@ def learn_router(vectors: np.ndarray, parts: int, links: int = 16, hidden: int =
     return Router(tuple(layers))
 
 
+def enough_probes(router: Router, asked: np.ndarray, vectors: np.ndarray, k: int, recall: float) -> int:
+    """Number of likeliest parts that hold the wanted share of the ``k``
+    nearest ``vectors`` of the ``asked`` ones, which the fit has not seen."""
+    near = np.argsort(-(asked @ vectors.T), axis=1, kind="stable")[:, :k]
+    home = router.rate(vectors).argmax(1)[near]
+    order = np.argsort(np.argsort(-router.rate(asked), axis=1, kind="stable"), axis=1)
+    depth = np.take_along_axis(order, home, axis=1)
+    return int(np.quantile(depth, recall, method="higher")) + 1
+
+
 def usable(vector: Column) -> Column:
     """Neither null nor zero, and all components finite numbers."""
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -159,8 +169,8 @@ def nearest_neighbours(
     queries: Column,
     k: int = 20,
     sample: int = 8192,
-    parts: int = 16,
-    probes: int = 8,
+    parts: int = 32,
+    recall: float = 0.95,
     block_rows: int = 5000,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` vectors of ``table``
@@ -168,8 +178,9 @@ def nearest_neighbours(
     ``queries`` selects; a row is no neighbour of itself.
 
     The classifier is fitted on about ``sample`` vectors; all others are
-    placed and compared.  ``parts`` is a power of two; each query looks into
-    ``probes`` of them.  Ties go to the smaller id.  Vectors that are null or
+    placed and compared.  ``parts`` is a power of two (fewer for small
+    tables).  Each query looks into as many of them as held the share
+    ``recall`` of the nearest vectors of sampled queries kept from the fit.  Ties go to the smaller id.  Vectors that are null or
     zero, or hold nulls or numbers that are not finite, and rows without an
     id take no part; of rows that share an id one is kept.
     """
@@ -185,7 +196,12 @@ def nearest_neighbours(
         return rows.select(
             F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")
         ).limit(0)
-    router = learn_router(np.array([r["vector"] for r in some], float), parts)
+    vectors = np.array([r["vector"] for r in some], float)
+    while parts > 1 and len(vectors) < 64 * parts:
+        parts //= 2
+    kept_out = np.arange(len(vectors)) % 8 == 0
+    router = learn_router(vectors[~kept_out], parts) if parts > 1 else learn_router(vectors, 1)
+    probes = enough_probes(router, vectors[kept_out], vectors[~kept_out], k, recall) if parts > 1 else 1
 
     @F.pandas_udf("array<int>")
     def routes(vectors: pd.Series) -> pd.Series:
