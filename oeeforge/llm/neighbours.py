@@ -37,13 +37,15 @@ class Router:
         return hidden @ second + second_bias
 
 
-def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
-    """Numbers of the ``links`` vectors with the largest inner product."""
+def neighbour_graph(vectors: np.ndarray, links: int, asked: np.ndarray | None = None) -> np.ndarray:
+    """Numbers of the ``links`` vectors with the largest inner product with
+    each of ``asked``, or with each vector itself, which is left out."""
     out = []
-    for at in range(0, len(vectors), 1024):
-        near = vectors[at : at + 1024] @ vectors.T
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        out.append(np.argpartition(-near, links - 1, axis=1)[:, :links])
+    for at in range(0, len(vectors if asked is None else asked), 256):
+        near = -((vectors if asked is None else asked)[at : at + 256] @ vectors.T)
+        if asked is None:
+            near[np.arange(len(near)), np.arange(at, at + len(near))] = np.inf
+        out.append(np.argpartition(near, links - 1, axis=1)[:, :links].astype(np.int32))
     return np.concatenate(out)
 
 
@@ -117,8 +119,7 @@ def learn_router(vectors: np.ndarray, parts: int, links: int = 16, hidden: int =
 def enough_probes(router: Router, asked: np.ndarray, vectors: np.ndarray, k: int, recall: float) -> int:
     """Number of likeliest parts that hold the wanted share of the ``k``
     nearest ``vectors`` of the ``asked`` ones, which the fit has not seen."""
-    near = np.argsort(-(asked @ vectors.T), axis=1, kind="stable")[:, :k]
-    home = router.rate(vectors).argmax(1)[near]
+    home = router.rate(vectors).argmax(1)[neighbour_graph(vectors, k, asked)]
     order = np.argsort(np.argsort(-router.rate(asked), axis=1, kind="stable"), axis=1)
     depth = np.take_along_axis(order, home, axis=1)
     return int(np.quantile(depth, recall, method="higher")) + 1
@@ -168,7 +169,7 @@ def nearest_neighbours(
     table: DataFrame,
     queries: Column,
     k: int = 20,
-    sample: int = 8192,
+    sample: int = 4096,
     parts: int = 32,
     recall: float = 0.95,
     block_rows: int = 5000,
@@ -196,7 +197,7 @@ def nearest_neighbours(
         return rows.select(
             F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")
         ).limit(0)
-    vectors = np.array([r["vector"] for r in some], float)
+    vectors = np.array([r["vector"] for r in some], np.float32)
     while parts > 1 and len(vectors) < 64 * parts:
         parts //= 2
     kept_out = np.arange(len(vectors)) % 8 == 0
