@@ -50,9 +50,13 @@ def winnow(lines: np.ndarray, window: int) -> np.ndarray:
     """
     if len(lines) < window:
         return np.zeros(0, np.int64)
-    lows = np.pad(_sliding(lines, window, np.minimum), window - 1)
+    lows = np.zeros(len(lines) + window - 1, np.uint64)
+    lows[window - 1 : len(lines)] = _sliding(lines, window, np.minimum)
     chosen = np.flatnonzero(_sliding(lows, window, np.maximum) == lines)
-    new = np.diff(lines[chosen], prepend=~lines[chosen[:1]]) != 0
+    new = np.ones(len(chosen), bool)
+    new[1:] = lines[chosen[1:]] != lines[chosen[:-1]]
+    if new.all():
+        return chosen
     since = chosen - chosen[np.maximum.accumulate(np.where(new, np.arange(len(chosen)), 0))]
     first = new | (np.diff(since // max(1, window // 2), prepend=-1) != 0)
     return chosen[first | np.append(first[1:], True)]
@@ -132,10 +136,11 @@ def _cut(text: str, runs: list, gram: int, min_words: int) -> tuple[str, list[tu
     data = text.encode("utf-8", "replace")
     words, starts, stops = spaced_words(data)
     short = words.astype(np.uint32)
+    lines = gram_hashes(words, gram).view(np.int64)
     repeated = np.zeros(len(words) + 1, np.int64)
     for run in runs:
         start, stop = run["start"], run["stop"]
-        if stop > len(words) or gram_hashes(words[start : start + gram], gram).view(np.int64)[0] != run["hash"]:
+        if stop > len(words) or lines[start] != run["hash"]:
             continue  # found in another text with the same id
         around = np.frombuffer(run["words"], np.uint32)
         if run["left"]:
@@ -182,11 +187,12 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         ),
         "fingerprints",
     )
-    firsts = (
+    firsts = written(
         prints.groupBy("hash")
         .agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("hash", F.col("first.doc").alias("of"), F.col("first.at").alias("of_at"))
+        .select("hash", F.col("first.doc").alias("of"), F.col("first.at").alias("of_at")),
+        "repeated",
     )
     hits = prints.join(firsts, "hash").where("doc != of or at != of_at")
     ends = written(

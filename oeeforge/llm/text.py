@@ -41,7 +41,7 @@ def stretch_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     n = len(values)
     powers = _powers_to(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[0, :n], out=sums[1:])
+    np.cumsum(np.multiply(values, powers[0, :n], dtype=np.uint64), out=sums[1:])
     return mix((sums[stops] - sums[starts]) * powers[1, starts])
 
 
@@ -55,7 +55,9 @@ def spaced_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, start, stop) of the words between ASCII white space, with
     positions in bytes."""
     raw = np.frombuffer(data, np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACES[raw], prepend=True, append=True))
+    space = np.ones(len(raw) + 2, bool)
+    space[1:-1] = _SPACES[raw]
+    edges = np.flatnonzero(space[1:] != space[:-1])
     return stretch_hashes(raw, edges[::2], edges[1::2]), edges[::2], edges[1::2]
 
 
