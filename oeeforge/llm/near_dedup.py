@@ -178,14 +178,16 @@ def near_duplicates(
         ),
         "signatures",
     )
-    copies = signed.groupBy("digest").agg(F.min("doc").alias("first"))
+    copies = written(signed.groupBy("digest").agg(F.min("doc").alias("first")), "copies")
     originals = signed.join(copies.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi")
     members = originals.select("doc", F.explode(F.arrays_zip("band", "near")).alias("in")).select("doc", "in.*")
     pairs = written(_proposed(members), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = texts.join(wanted, "doc", "left_semi").mapInPandas(_shingle_sets(size), "doc long, grams binary")
+    # Both sides of these joins grow with the corpus: texts and sets are shuffled once.
+    sets = texts.join(wanted.hint("merge"), "doc", "left_semi").mapInPandas(_shingle_sets(size), "doc long, grams binary")
     links = (
-        pairs.join(sets.toDF("a", "of_a"), "a")
+        pairs.hint("merge").join(sets.toDF("a", "of_a"), "a")
+        .hint("merge")
         .join(sets.toDF("b", "of_b"), "b")
         .where(jaccard("of_a", "of_b") >= similarity)
     )
