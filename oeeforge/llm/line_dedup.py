@@ -206,7 +206,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         _surroundings(window), "of long, edge int, before binary, after binary"
     )
     runs = (
-        ends.join(around.dropDuplicates(["of", "edge"]), ["of", "edge"])
+        ends.join(around, ["of", "edge"])
         .withColumn("words", F.when(F.col("left"), F.col("before")).otherwise(F.col("after")))
         .groupBy(F.col("doc").alias("_repeat_of"))
         .agg(F.collect_list(F.struct("start", "stop", "hash", "left", "words")).alias("_repeats"))
