@@ -9,6 +9,8 @@ run over that small series only.  The per-station KPI rules partition by
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,9 +91,9 @@ def scrap_prediction(daily_scrap: DataFrame, preceding: int = 2, factor: float =
     )
     m_exact = exact_ratio(F.col("_sh"), F.col("_n") * 100)
     dev = exact_ratio(h * F.col("_n") - F.col("_sh"), F.col("_n") * 100)
-    # rate > factor * mean  <=>  rate * n > factor * sum  (hundredths, exact for factor 1.2)
-    f10 = int(round(factor * 10))
-    alert = (h * F.col("_n") * 10) > (F.col("_sh") * f10)
+    # rate > factor * mean  <=>  rate * n > factor * sum, in whole hundredths
+    times, parts = Fraction(str(factor)).as_integer_ratio()
+    alert = (h * F.col("_n") * parts) > (F.col("_sh") * times)
     return j.select(
         "production_day",
         "total_production",
