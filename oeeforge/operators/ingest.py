@@ -50,9 +50,7 @@ BOOKING_COLUMNS = [
 #: Width of the time buckets inside which a station's next start is looked
 #: up with a window; the bucket's last row takes the next bucket's first
 #: start.  Bounds the window partition of a busy station.
-NEXT_START_BUCKET_SECONDS = 3600
-#: A bucket holding more rows than this is split into one-second buckets.
-MAX_BUCKET_ROWS = 5_000_000
+NEXT_START_BUCKET_SECONDS = 600
 
 
 def first_by(order: list, carry: list[str]) -> Column:
@@ -103,20 +101,20 @@ def valid_condition_events(
 def reject_condition_events(
     events: DataFrame, stations: DataFrame, conditions: DataFrame
 ) -> DataFrame:
-    """Landing rows the interval load rejects, with the first failed rule."""
-    p = parse_condition_events(events)
-    st = _ids(stations).withColumn("_st", F.lit(True))
-    co = F.broadcast(_ids(conditions).withColumn("_co", F.lit(True)))
-    p = p.join(st, p.station_id == st._ref_id, "left").drop("_ref_id")
-    p = p.join(co, p.condition_id == co._ref_id, "left").drop("_ref_id")
-    reason = (
-        F.when(F.col("event_time").isNull(), "missing start")
-        .when(F.col("_st").isNull(), "unknown station")
-        .when(F.col("_co").isNull(), "unknown condition")
+    """Landing rows the interval load rejects, unchanged, with a flag for
+    each rule: no valid start, unknown or missing station, unknown or missing
+    condition.  Repeated rows stay repeated."""
+    known_stations = stations.select(F.col("id").alias("_station")).distinct()
+    known_conditions = conditions.select(F.col("id").alias("_condition")).distinct()
+    judged = events.join(known_stations, F.col("station_id") == F.col("_station"), "left").join(
+        known_conditions, F.col("condition_id") == F.col("_condition"), "left"
     )
-    return p.withColumn("reject_reason", reason).where(
-        F.col("reject_reason").isNotNull()
-    ).drop("_st", "_co")
+    return judged.select(
+        *[events[c] for c in events.columns],
+        parse_utc_text("date_from").isNull().alias("bad_start"),
+        F.col("_station").isNull().alias("unknown_station"),
+        F.col("_condition").isNull().alias("unknown_condition"),
+    ).where("bad_start or unknown_station or unknown_condition")
 
 
 INTERVAL_KEY = ["event_time", "station_id", "condition_id"]
@@ -134,10 +132,7 @@ def first_arrivals(valid: DataFrame, labels: bool = True) -> DataFrame:
 
 
 def with_next_start(
-    first: DataFrame,
-    bucket_seconds: int = NEXT_START_BUCKET_SECONDS,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
-    fine_seconds: int = 1,
+    first: DataFrame, starts: DataFrame | None = None, bucket_seconds: int = NEXT_START_BUCKET_SECONDS
 ) -> DataFrame:
     """Adds ``next_start``: the station's next strictly later start among
     the rows (NULL for the last one).
@@ -146,57 +141,39 @@ def with_next_start(
     earliest later start inside the row's bucket; a bucket's last starts
     take the first start of the station's next non-empty bucket, from a
     window over the per-bucket minima (one row per station and bucket), so
-    no window partition holds a whole station.  A bucket with more than
-    ``max_bucket_rows`` rows (a station flooding events) is cut into
-    ``fine_seconds`` buckets instead; the list of such buckets is at most
-    rows / ``max_bucket_rows`` long, so it is broadcast.  Buckets are keyed
-    by their start in microseconds, so coarse and fine buckets interleave
-    in time order.
+    no window partition holds a whole station.  ``starts`` may give the rows
+    before repeated ones were removed: their minima are the same and need no
+    de-duplication.
     """
-    coarse = bucket_seconds * 1_000_000
-    fine = fine_seconds * 1_000_000
-    us = F.col("_us")
-    b = first.withColumn("_us", F.unix_micros("event_time")).withColumn(
-        "_coarse", F.floor(us / F.lit(coarse)) * F.lit(coarse)
-    )
-    hot = (
-        b.groupBy("station_id", "_coarse")
-        .count()
-        .where(F.col("count") > max_bucket_rows)
-        .select("station_id", "_coarse", F.lit(True).alias("_hot"))
-    )
-    b = b.join(F.broadcast(hot), ["station_id", "_coarse"], "left")
-    b = b.withColumn(
-        "_bucket", F.when(F.col("_hot"), F.floor(us / F.lit(fine)) * F.lit(fine)).otherwise(F.col("_coarse"))
-    ).drop("_coarse", "_hot")
-    later = (
-        Window.partitionBy("station_id", "_bucket")
-        .orderBy("_us")
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
-    whole = Window.partitionBy("station_id", "_bucket")
-    w = b.withColumn("_next_in", F.min("event_time").over(later)).withColumn(
-        "_bmin", F.min("event_time").over(whole)
+
+    def bucket() -> Column:
+        return F.floor(F.unix_micros("event_time") / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
+
+    later = Window.partitionBy("station_id", "_bucket").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    rows = first.select("*", bucket(), F.unix_micros("event_time").alias("_us"))
+    rows = rows.withColumn("_next_in", F.min("event_time").over(later))
+    minima = (
+        (first if starts is None else starts)
+        .groupBy("station_id", bucket())
+        .agg(F.min("event_time").alias("_first"))
     )
-    # grouped on the window's own partitioning: no new shuffle, no rescan
-    mins = w.groupBy("station_id", "_bucket").agg(F.min("_bmin").alias("_first"))
     by_bucket = Window.partitionBy("station_id").orderBy("_bucket")
-    nb = mins.select("station_id", "_bucket", F.lead("_first").over(by_bucket).alias("_next_bucket"))
+    after = minima.select("station_id", "_bucket", F.lead("_first").over(by_bucket).alias("_next_bucket"))
     return (
-        w.join(nb, ["station_id", "_bucket"], "left")
+        rows.join(after, ["station_id", "_bucket"], "left")
         .withColumn("next_start", F.coalesce("_next_in", "_next_bucket"))
-        .drop("_us", "_bucket", "_next_in", "_next_bucket", "_bmin")
+        .drop("_us", "_bucket", "_next_in", "_next_bucket")
     )
 
 
 def close_first_arrivals(
-    first: DataFrame, bucket_seconds: int = NEXT_START_BUCKET_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
+    first: DataFrame, starts: DataFrame | None = None, bucket_seconds: int = NEXT_START_BUCKET_SECONDS
 ) -> DataFrame:
     """Close intervals of first-arrival rows (see :func:`first_arrivals`):
     the end is the given end, else the station's next strictly later start
     among the rows, else the start; the duration is elapsed seconds rounded
     half away from zero, at least 0."""
-    closed = with_next_start(first, bucket_seconds, max_bucket_rows)
+    closed = with_next_start(first, starts, bucket_seconds)
     end = F.coalesce(F.col("given_end"), F.col("next_start"), F.col("event_time"))
     secs = exact_ratio(elapsed_micros("event_time", end), F.lit(1_000_000), scale=0)
     label = ["condition_type"] if "condition_type" in first.columns else []
@@ -217,7 +194,6 @@ def close_condition_events(
     conditions: DataFrame,
     bucket_seconds: int = NEXT_START_BUCKET_SECONDS,
     labels: bool = True,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Closed, typed state intervals, one row per (start, station, condition).
 
@@ -232,7 +208,7 @@ def close_condition_events(
     key out of the later joins.
     """
     valid = valid_condition_events(events, stations, conditions)
-    return close_first_arrivals(first_arrivals(valid, labels), bucket_seconds, max_bucket_rows)
+    return close_first_arrivals(first_arrivals(valid, labels), valid, bucket_seconds)
 
 
 def with_start_day(intervals: DataFrame) -> DataFrame:

@@ -59,9 +59,9 @@ def test_closing_on_skewed_input_matches_brute_force(spark):
     ev = spark.createDataFrame(rows, EVENT_SCHEMA)
     exp = _brute(rows)
     exp = sorted(zip(exp["station_id"], exp["condition_id"], exp["st"].dt.tz_localize(None), exp["duration_seconds"], exp["source_event_id"]))
-    for bucket, max_rows in ((3600, 5_000_000), (60, 5_000_000), (7, 5_000_000), (3600, 100), (86400, 10)):
+    for bucket in (86400, 3600, 600, 60, 7):
         got = ingest.close_condition_events(
-            ev, stations(spark), conditions(spark), bucket_seconds=bucket, max_bucket_rows=max_rows
+            ev, stations(spark), conditions(spark), bucket_seconds=bucket
         ).collect()
         got = sorted((r.station_id, r.condition_id, pd.Timestamp(r.event_time), r.duration_seconds, r.source_event_id) for r in got)
-        assert got == exp, (bucket, max_rows)
+        assert got == exp, bucket
