@@ -11,6 +11,7 @@ from oeeforge.sources.writers import (
     path_exists,
     reject_duplicate_keys,
     snapshot,
+    stored_rows,
     upsert,
     write_time_partitioned,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "read_tables",
     "reject_duplicate_keys",
     "snapshot",
+    "stored_rows",
     "upsert",
     "write_time_partitioned",
 ]

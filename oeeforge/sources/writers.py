@@ -41,8 +41,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a
-    local test session) is a fresh local folder created and set.
+    Read from ``spark.checkpoint.dir``.  Without it a session inside one
+    process gets a fresh local folder; on a cluster, whose machines would not
+    see each other's files, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf = tempfile.mkdtemp(prefix="oeeforge-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
@@ -88,6 +91,12 @@ def reject_duplicate_keys(batch: DataFrame, keys: list[str]) -> None:
         raise ValueError(f"batch hits key {[dup[0][k] for k in keys]} more than once")
 
 
+def stored_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path`` with the schema of ``like``, which also reads a
+    table that no row was ever written to."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -> None:
     w = df.write.mode(mode)
     if partition_by:
@@ -128,7 +137,7 @@ def insert_if_absent(
     """
     if path_exists(spark, path):
         batch = materialize(batch)
-        existing = _within_batch_range(spark.read.parquet(path), batch, range_keys or [])
+        existing = _within_batch_range(stored_rows(spark, path, batch), batch, range_keys or [])
         new_rows = materialize(_anti(batch, existing, keys))
     else:
         new_rows = materialize(batch)
@@ -166,7 +175,7 @@ def upsert(
     if not path_exists(spark, path):
         _write(batch, path, "overwrite", partition_by)
         return
-    existing = spark.read.parquet(path).select(*batch.columns)
+    existing = stored_rows(spark, path, batch)
     drop_keys = batch.select(*keys)
     if replace_keys is not None:
         drop_keys = drop_keys.unionByName(replace_keys.select(*keys))
@@ -185,6 +194,14 @@ def upsert(
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     else:
         _write(merged, path, "overwrite", None)
+    if partition_by and len(partition_by) == 1 and replace_keys is not None:
+        # A partition that has lost all its rows is in no batch: overwrite it with none.
+        column = partition_by[0]
+        emptied = touched.distinct().join(merged.select(column).distinct(), column, "left_anti").dropna()
+        for (value,) in emptied.collect():
+            folder = f"{path}/{column}={value}"
+            if path_exists(spark, folder):
+                _write(merged.drop(column).limit(0), folder, "overwrite", None)
 
 
 def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

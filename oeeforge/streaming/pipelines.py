@@ -11,7 +11,7 @@ from oeeforge.functions import utc_day
 from oeeforge.operators import ingest, oee
 from oeeforge.operators.ingest import INTERVAL_KEY
 from oeeforge.plans.jobs import store_bookings
-from oeeforge.sources import insert_if_absent, materialize, new_run_dir, path_exists, read_table, upsert
+from oeeforge.sources import insert_if_absent, materialize, new_run_dir, path_exists, read_table, stored_rows, upsert
 from oeeforge.sources.tables import table_path
 
 DAY_STATION = ["production_day", "station_id"]
@@ -20,6 +20,10 @@ ACCEPTED = "accepted_events"
 INTERVALS = "intervals"
 OEE = "oee_daily"
 
+#: Most landing files that one micro-batch takes: a bound on its size that a
+#: backlog drains through quickly.
+FILES_PER_TRIGGER = 1000
+
 
 def _stream(spark: SparkSession, root: str, name: str, source: str | None, files_per_trigger: int):
     schema = read_table(spark, root, name).schema
@@ -45,17 +49,19 @@ def _run(stream: DataFrame, handler, checkpoint: str, interval: str | None = Non
 
 def apply_booking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, stations, work_orders) -> DataFrame:
     """One micro-batch of landing bookings: quarantine rejects, insert new
-    keys into the stored fact.  Returns the inserted rows."""
+    keys into the stored fact.  Returns the batch's valid rows with their
+    ``booking_day``, whether inserted now or, before a stop, already."""
     rejects = ingest.reject_unit_bookings(batch, stations, work_orders)
     rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
         f"{out}/quarantine/batch_id={batch_id}"
     )
-    valid = ingest.load_unit_bookings(batch, stations, work_orders)
-    return store_bookings(spark, valid, f"{out}/{BOOKINGS}")
+    valid = materialize(ingest.load_unit_bookings(batch, stations, work_orders))
+    store_bookings(spark, valid, f"{out}/{BOOKINGS}")
+    return valid.withColumn("booking_day", utc_day("date_of_booking"))
 
 
 def stream_unit_bookings(
-    spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Continuously load landing bookings into the booking fact.
 
@@ -72,9 +78,11 @@ def stream_unit_bookings(
         apply_booking_batch(spark, batch, batch_id, out, stations, work_orders)
 
     _run(_stream(spark, root, "unit_bookings", source, files_per_trigger), handle, f"{out}/_checkpoint/bookings")
+    none = ingest.load_unit_bookings(read_table(spark, root, "unit_bookings").limit(0), stations, work_orders)
     if not path_exists(spark, f"{out}/{BOOKINGS}"):
-        return ingest.load_unit_bookings(read_table(spark, root, "unit_bookings").limit(0), stations, work_orders)
-    return spark.read.parquet(f"{out}/{BOOKINGS}").select(*ingest.BOOKING_COLUMNS)
+        return none
+    stored = stored_rows(spark, f"{out}/{BOOKINGS}", none.withColumn("booking_day", utc_day("date_of_booking")))
+    return stored.select(*ingest.BOOKING_COLUMNS)
 
 
 # --------------------------------------------------------------- intervals
@@ -104,7 +112,7 @@ def _predecessors(acc: DataFrame, mins: DataFrame, new_first: DataFrame, lookbac
 
 
 def apply_event_batch(
-    spark: SparkSession, batch: DataFrame, out: str, stations, conditions, lookback_days: int = 7
+    spark: SparkSession, batch: DataFrame, batch_id: int, out: str, stations, conditions, lookback_days: int = 7
 ) -> DataFrame | None:
     """One micro-batch of landing condition events.
 
@@ -148,16 +156,20 @@ def apply_event_batch(
     reclosed = materialize(
         ingest.close_first_arrivals(rows.drop("_from", "start_day")).withColumn("start_day", utc_day("event_time"))
     )
-    old_end = None
-    if path_exists(spark, int_path):
+    old_end, noted = None, f"{out}/old_ends/batch_id={batch_id}"
+    if path_exists(spark, f"{noted}/_SUCCESS"):
+        # Replay after a stop: the interval table may hold the new ends already.
+        old_end = spark.read.schema("station_id long, _old_end timestamp").parquet(noted)
+    elif path_exists(spark, int_path):
         old = (
             spark.read.parquet(int_path)
             .where(F.col("start_day") >= F.lit(first_day))
             .join(bounds, "station_id")
             .where(F.col("event_time") >= F.col("_from"))
         )
-        # computed before the upsert below replaces the files it reads
-        old_end = materialize(old.groupBy("station_id").agg(F.max("end_time").alias("_old_end")))
+        # Noted before the upsert below replaces the files it reads.
+        old.groupBy("station_id").agg(F.max("end_time").alias("_old_end")).write.mode("overwrite").parquet(noted)
+        old_end = spark.read.schema("station_id long, _old_end timestamp").parquet(noted)
     upsert(spark, reclosed, int_path, ["start_day", *INTERVAL_KEY], ["start_day"], check_keys=False)
     span = reclosed.groupBy("station_id").agg(
         F.min("event_time").alias("_first"), F.max(F.greatest("end_time", "event_time")).alias("_last")
@@ -172,7 +184,7 @@ def apply_event_batch(
 
 
 def stream_condition_events(
-    spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Continuously close state intervals as condition events land.
 
@@ -185,7 +197,7 @@ def stream_condition_events(
     stations, conditions = read_table(spark, root, "stations"), read_table(spark, root, "machine_conditions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_event_batch(spark, batch, out, stations, conditions)
+        apply_event_batch(spark, batch, batch_id, out, stations, conditions)
 
     _run(_stream(spark, root, "condition_events", source, files_per_trigger), handle, f"{out}/_checkpoint/events")
     return spark.read.parquet(f"{out}/{INTERVALS}").select(*ingest.INTERVAL_COLUMNS)
@@ -207,17 +219,16 @@ def refresh_oee_days(spark: SparkSession, out: str, pairs: DataFrame) -> None:
     iv = spark.read.parquet(int_path).where(F.col("start_day") <= F.lit(last_day)).join(rng, "station_id")
     iv = iv.where((utc_day("event_time") <= F.col("_d1")) & (utc_day("end_time") >= F.col("_d0")))
     iv = iv.drop("_d0", "_d1", "start_day")
+    bk = spark.createDataFrame(
+        [],
+        "booking_id long, workorder_id long, station_id long, failed_id string, serial_number_id string, "
+        "date_of_booking timestamp, state string, mesure_id string, real_cycle_time decimal(10,2), type string, "
+        "booking_day date",
+    )
     if path_exists(spark, bk_path):
-        bk = spark.read.parquet(bk_path).join(
-            pairs.withColumnRenamed("production_day", "booking_day"), ["booking_day", "station_id"], "left_semi"
-        ).drop("booking_day")
-    else:
-        bk = None
-    if bk is None:
-        empty = ingest.BOOKING_COLUMNS
-        bk = spark.createDataFrame([], "booking_id long, workorder_id long, station_id long, failed_id string, "
-                                   "serial_number_id string, date_of_booking timestamp, state string, "
-                                   "mesure_id string, real_cycle_time decimal(10,2), type string").select(*empty)
+        days = pairs.withColumnRenamed("production_day", "booking_day")
+        bk = stored_rows(spark, bk_path, bk).join(days, ["booking_day", "station_id"], "left_semi")
+    bk = bk.select(*ingest.BOOKING_COLUMNS)
     e9 = oee.oee_daily_split(iv, bk).join(pairs, DAY_STATION, "left_semi")
     upsert(spark, e9, f"{out}/{OEE}", DAY_STATION, ["production_day"], replace_keys=pairs, check_keys=False)
 
@@ -228,7 +239,7 @@ def oee_stream_query(
     out: str,
     event_source: str | None = None,
     booking_source: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     interval: str | None = None,
 ) -> StreamingQuery:
     """One streaming query over both landing streams (a union of tagged
@@ -249,7 +260,7 @@ def oee_stream_query(
         books = batch.where(F.col("booking").isNotNull()).select("booking.*")
         touched = []
         if not events.isEmpty():
-            span = apply_event_batch(spark, events, out, stations, conditions)
+            span = apply_event_batch(spark, events, batch_id, out, stations, conditions)
             if span is not None:
                 touched.append(
                     span.select(F.explode(F.sequence("first_day", "last_day")).alias("production_day"), "station_id")
@@ -270,7 +281,7 @@ def stream_oee_daily(
     out: str | None = None,
     event_source: str | None = None,
     booking_source: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep the midnight-split daily OEE current from landing events and
     bookings, revising every day a late row touches.
@@ -310,7 +321,7 @@ def start_unit_bookings_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_booking_batch(spark, batch, batch_id, out, stations, work_orders)
 
-    return _run(_stream(spark, root, "unit_bookings", source, 1), handle, f"{out}/_checkpoint/bookings", interval)
+    return _run(_stream(spark, root, "unit_bookings", source, FILES_PER_TRIGGER), handle, f"{out}/_checkpoint/bookings", interval)
 
 
 def start_condition_events_stream(
@@ -321,9 +332,9 @@ def start_condition_events_stream(
     stations, conditions = read_table(spark, root, "stations"), read_table(spark, root, "machine_conditions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_event_batch(spark, batch, out, stations, conditions)
+        apply_event_batch(spark, batch, batch_id, out, stations, conditions)
 
-    return _run(_stream(spark, root, "condition_events", source, 1), handle, f"{out}/_checkpoint/events", interval)
+    return _run(_stream(spark, root, "condition_events", source, FILES_PER_TRIGGER), handle, f"{out}/_checkpoint/events", interval)
 
 
 def start_oee_stream(
