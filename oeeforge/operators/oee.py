@@ -328,13 +328,9 @@ def daily_booking_counts(bookings: DataFrame) -> DataFrame:
     )
 
 
-def oee_daily_split(intervals: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Daily OEE per station from midnight-split state time and bookings.
-
-    A = run / (total − planned), P = run / (run + micro), Q = good /
-    bookings, each 0 when undefined; the OEE multiplies the unrounded
-    factors.  One row per day and station with state slices.
-    """
+def split_day_totals(intervals: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Microseconds of state time by class, and bookings, per day and
+    station with midnight-split state time."""
     s = split_intervals_by_day(intervals)
     c, m = F.col("condition_id"), F.col("slice_micros")
 
@@ -348,13 +344,64 @@ def oee_daily_split(intervals: DataFrame, bookings: DataFrame) -> DataFrame:
         z(_sum_if(c.isin(*DAILY_PLANNED), m)).alias("planned"),
         z(_sum_if(c.isin(*DAILY_BREAKDOWN), m)).alias("breakdown"),
     )
-    b = daily_booking_counts(bookings).select(
-        "production_day", "station_id", "total_bookings", F.col("pass_trim").alias("good_count")
+    b = daily_booking_counts(bookings).select("production_day", "station_id", "total_bookings", "pass_trim")
+    return t.join(b, ["production_day", "station_id"], "left").select(
+        *t.columns,
+        z(F.col("total_bookings")).cast("bigint").alias("total_bookings"),
+        z(F.col("pass_trim")).cast("bigint").alias("good_count"),
+    )
+
+
+def oee_daily_by_line(intervals: DataFrame, bookings: DataFrame, line_stations: DataFrame) -> DataFrame:
+    """Daily OEE per production line: the stations' unrounded factors (see
+    :func:`oee_daily_split`), weighted by planned production time.
+
+    A station counts in full in every line that lists it.  Percentages are 0
+    for a line without planned production time."""
+    d = split_day_totals(intervals, bookings)
+    planned = (F.col("total") - F.col("planned")).cast("double")
+
+    def share(part, whole):
+        return F.when(whole > 0, part / whole).otherwise(0.0)
+
+    available = share(F.col("run"), planned)
+    speed = share(F.col("run"), F.col("run") + F.col("micro"))
+    good = share(F.col("good_count"), F.col("total_bookings"))
+    d = d.select(
+        "production_day", "station_id", "total_bookings", "good_count", planned.alias("w"),
+        (planned * available).alias("a"), (planned * speed).alias("p"), (planned * good).alias("q"),
+        (planned * available * speed * good).alias("apq"),
     )
-    j = t.join(b, ["production_day", "station_id"], "left")
+    lines = line_stations.select("line_id", "line_name", "station_id").distinct()
+
+    def rounded(x):
+        return F.round(F.round(x, 9), 2)  # a tie spoilt by binary fractions is one again
+
+    def pct(c):
+        return F.when(F.sum("w") > 0, rounded(F.sum(c) * 100 / F.sum("w"))).otherwise(0.0)
+
+    return d.join(lines, "station_id").groupBy("production_day", "line_id", "line_name").agg(
+        F.count("*").alias("station_count"),
+        rounded(F.sum("w") / MICROS_PER_HOUR).alias("planned_production_hours"),
+        F.sum("total_bookings").alias("total_bookings"),
+        F.sum("good_count").alias("good_count"),
+        pct("a").alias("availability_pct"),
+        pct("p").alias("performance_pct"),
+        pct("q").alias("quality_pct"),
+        pct("apq").alias("oee_pct"),
+    )
+
+
+def oee_daily_split(intervals: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Daily OEE per station from midnight-split state time and bookings.
+
+    A = run / (total − planned), P = run / (run + micro), Q = good /
+    bookings, each 0 when undefined; the OEE multiplies the unrounded
+    factors.  One row per day and station with state slices.
+    """
+    j = split_day_totals(intervals, bookings)
+    nb, good = F.col("total_bookings"), F.col("good_count")
     run, micro, total, planned = F.col("run"), F.col("micro"), F.col("total"), F.col("planned")
-    nb = z(F.col("total_bookings"))
-    good = z(F.col("good_count"))
     d_a, d_p = total - planned, run + micro
 
     def pct(n, d):

@@ -26,6 +26,7 @@ from oeeforge.sources import (
     path_exists,
     read_table,
     snapshot,
+    stored_rows,
     upsert,
     write_time_partitioned,
 )
@@ -79,6 +80,31 @@ def write_time_partitioned_intervals(spark: SparkSession, root: str, out: str |
     return spark.read.parquet(out)
 
 
+def quarantine_condition_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every condition event that the interval load rejects, with its
+    reasons, so that missing machine time can be traced."""
+    out = out or new_run_dir(spark, "quarantine")
+    t = Landing(spark, root)
+    rejected = ingest.reject_condition_events(t.raw("condition_events"), t.raw("stations"), t.raw("machine_conditions"))
+    rejected.write.mode("overwrite").parquet(out)
+    return stored_rows(spark, out, rejected)
+
+
+def condition_master_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the condition master with standard labels and new groups, each
+    with its name, and every row stamped with the time of the repair; and
+    the groups in use."""
+    out = out or new_run_dir(spark, "condition_master")
+    master = repair.assign_condition_groups(repair.normalize_condition_labels(Landing(spark, root).raw("machine_conditions")))
+    groups = repair.rename_condition_groups(master)
+    full_refresh(groups, f"{out}/condition_groups")
+    named = master.join(groups.drop("condition_count"), "group_id", "left").select(
+        "id", "group_id", "condition_name", "condition_description", "group_name", "group_description", "updated_at"
+    )
+    full_refresh(named, f"{out}/machine_conditions")
+    return spark.read.parquet(f"{out}/machine_conditions")
+
+
 def snapshot_failure_types(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Immutable backup of the failure types; its row count."""
     out = out or new_run_dir(spark, "failure_types_backup")
@@ -242,7 +268,7 @@ def incremental_kpi_refresh(
 
     Landing bookings are consumed in arrival (``loaded_at``) batches.  Each
     batch is validated and inserted into the stored booking fact if its key
-    is new; the (day, station) pairs of the inserted rows are recomputed
+    is new; the (day, station) pairs of its valid rows are recomputed
     from the stored fact and upserted into the KPI table, rewriting only
     those days.  A marker per finished batch lets a rerun skip it; a batch
     interrupted half-way is replayed, and its insert-if-absent and
@@ -260,14 +286,11 @@ def incremental_kpi_refresh(
         if path_exists(spark, marker):
             continue
         part = raw.where(bucket == b)
-        inserted = store_bookings(spark, ingest.load_unit_bookings(part, stations, work_orders), fact)
-        touched = inserted.select(
-            F.col("booking_day").alias("production_day"), "station_id"
-        ).distinct()
-        stored = spark.read.parquet(fact)
-        affected = stored.join(
-            touched.withColumnRenamed("production_day", "booking_day"), ["booking_day", "station_id"], "left_semi"
-        ).drop("booking_day")
+        valid = materialize(ingest.load_unit_bookings(part, stations, work_orders))
+        new = store_bookings(spark, valid, fact)
+        # From all valid rows, not only the inserted: a replay after a stop inserts none.
+        touched = valid.select(utc_day("date_of_booking").alias("booking_day"), "station_id").distinct()
+        affected = stored_rows(spark, fact, new).join(touched, ["booking_day", "station_id"], "left_semi").drop("booking_day")
         upsert(
             spark, quality.quality_kpi_daily(affected, stations), kpi, DAY_STATION, ["production_day"], check_keys=False
         )

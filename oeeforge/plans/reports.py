@@ -73,6 +73,12 @@ def oee_daily_split(spark: SparkSession, root: str) -> DataFrame:
     return Landing(spark, root).oee_split
 
 
+def oee_daily_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Daily OEE per production line, stations weighted by planned production time."""
+    t = Landing(spark, root)
+    return oee.oee_daily_by_line(t.intervals_by_id, t.daily_bookings, t.raw("line_stations"))
+
+
 def availability_kpi_daily(spark: SparkSession, root: str) -> DataFrame:
     """Availability KPI table rows: run, micro-stop, breakdown and planned hours with availability."""
     return oee.availability_kpi_daily(Landing(spark, root).oee_split)
