@@ -95,7 +95,7 @@ def valid_condition_events(
     """Parsed events with a start, a known station and a known condition."""
     p = parse_condition_events(events).where(F.col("event_time").isNotNull())
     p = _semi(p, stations, "station_id")
-    return _semi(p, F.broadcast(conditions), "condition_id")
+    return _semi(p, conditions, "condition_id")
 
 
 def reject_condition_events(
@@ -224,7 +224,9 @@ def _valid_bookings(bookings: DataFrame, stations: DataFrame, work_orders: DataF
     b = bookings.where(F.col("date_of_booking").isNotNull())
     b = _semi(b, stations, "station_id")
     wo = _ids(work_orders).withColumn("_wo", F.lit(True))
-    b = b.join(wo, b.workorder_id == wo._ref_id, "left")
+    # Bookings without an order match none; their own ids spread them over the join's tasks.
+    order = F.coalesce("workorder_id", F.col("id").cast("bigint"))
+    b = b.join(wo, (order == F.col("_ref_id")) & F.col("workorder_id").isNotNull(), "left")
     return b.where(F.col("workorder_id").isNull() | F.col("_wo").isNotNull()).drop(
         "_ref_id", "_wo"
     )
@@ -390,7 +392,7 @@ def load_failure_types(
     A true NULL site passes; an empty or ``'NULL'`` text site is rejected.
     The site becomes its integer value.
     """
-    ft = _semi(failure_types, F.broadcast(failure_groups), "failure_group_id")
+    ft = _semi(failure_types, failure_groups, "failure_group_id")
     site = int_text("site_id")
     ft = ft.where(F.col("site_id").isNull() | site.isin(*sites))
     return ft.select(

@@ -340,7 +340,7 @@ def failure_usage(bookings: DataFrame, failure_types: DataFrame) -> DataFrame:
     fid = int_text("failed_id")
     a = bookings.select(fid.alias("failed_id")).where(F.col("failed_id").isNotNull())
     a = a.groupBy("failed_id").agg(F.count(F.lit(1)).alias("booking_count"))
-    ft = F.broadcast(
+    ft = (
         failure_types.select(
             F.col("failure_type_id").alias("failed_id"), "failure_type_code", "failure_type_desc"
         ).dropDuplicates(["failed_id"])

@@ -147,7 +147,7 @@ def rename_condition_groups(regrouped: DataFrame, groups: dict = CONDITION_GROUP
 
 
 def _orphan_flag(types: DataFrame, groups: DataFrame) -> DataFrame:
-    g = F.broadcast(groups.select(F.col("id").alias("_gid")).distinct().withColumn("_has", F.lit(True)))
+    g = groups.select(F.col("id").alias("_gid")).distinct().withColumn("_has", F.lit(True))
     j = types.join(g, types.failure_group_id == g._gid, "left")
     return j.withColumn("_orphan", F.col("_has").isNull()).drop("_gid", "_has")
 
@@ -212,7 +212,7 @@ def verify_clones(types: DataFrame) -> DataFrame:
     desc = F.col("failure_type_desc")
     base = F.when(desc.rlike(BASE_NAME_PATTERN), F.regexp_extract(desc, BASE_NAME_PATTERN, 1)).otherwise(desc)
     gen = gen.select("failure_type_id", "failure_type_code", "failure_type_desc", base.alias("base_name"))
-    originals = F.broadcast(
+    originals = (
         types.where(~F.col("failure_type_code").startswith(GENERATED_PREFIX))
         .select(F.col("failure_type_desc").alias("base_name"))
         .distinct()
