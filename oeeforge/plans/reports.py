@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oeeforge.operators import anomaly, audit, ingest, iforest, losses, oee, planning, quality, repair
+from oeeforge.operators import anomaly, audit, iforest, ingest, losses, machine_time, oee, planning, quality, repair
 from oeeforge.plans.context import Landing
 from oeeforge.sources import LANDING_TABLES
 
@@ -229,6 +229,23 @@ def measurement_limit_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.measurement_limit_violations(Landing(spark, root).raw("measurements"))
 
 
+def reconcile_output_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Where quantity reports and unit bookings disagree, per day and station."""
+    t = Landing(spark, root)
+    return machine_time.reconcile_output_counts(t.raw("quantity_reports"), t.daily_bookings)
+
+
+def defects_by_machine_state(spark: SparkSession, root: str) -> DataFrame:
+    """Units booked and their defect rate per station and machine condition."""
+    t = Landing(spark, root)
+    return machine_time.defects_by_machine_state(t.intervals_by_id, t.daily_bookings)
+
+
+def state_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded, covered, doubly recorded and missing state time per day and station."""
+    return machine_time.state_coverage_daily(Landing(spark, root).intervals_by_id)
+
+
 def quality_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime quality per station from quantity reports."""
     return quality.quality_by_station(Landing(spark, root).raw("quantity_reports"))
