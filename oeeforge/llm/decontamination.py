@@ -99,7 +99,7 @@ def _covered(blocks: pd.Series) -> pd.Series:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, block_words: int = 1_000_000
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, block_words: int = 250_000
 ) -> DataFrame:
     """``docs`` with the benchmark text that each document holds:
     ``n_words``, ``n_hit`` (words inside an occurrence of a window),

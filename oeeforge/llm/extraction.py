@@ -30,6 +30,10 @@ MARKS = frozenset(
     "subscribe subscription share sharing social related recommended comment comments disqus respond replies widget "
     "complementary contentinfo search alert".split()
 )
+#: Words beside ``header`` that make it the article's own.
+OWN_HEADER = frozenset("article post entry story content page".split())
+#: Class names that only tell whether a page has such a part.
+_ABOUT = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -81,14 +85,20 @@ class _Page(HTMLParser):
     def _is_outside(self, tag: str, attrs: dict) -> bool:
         if tag in OUTSIDE:
             return True
-        if tag in ("body", "article", "main", "h1"):
+        if tag in ("body", "main", "h1"):
             return False
+        in_article = any(self.tags[i] in ("article", "main") for i in self.open)
         if tag == "header":
-            return not any(self.tags[i] in ("article", "main") for i in self.open)
+            return not in_article
         if "hidden" in attrs or re.search(r"display\s*:\s*none", attrs.get("style") or ""):
             return True
-        named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        return not MARKS.isdisjoint(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+        named = _ABOUT.sub(" ", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")))
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+        if tag == "article":
+            return not words.isdisjoint(("comment", "comments", "reply"))
+        if in_article or words & OWN_HEADER:
+            words.discard("header")
+        return not words.isdisjoint(MARKS)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)

@@ -194,7 +194,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 parts = [word_scores(new[i : i + 20_000], m.pieces, m.longest, m.chances) for i in range(0, len(new), 20_000)]
                 table = np.concatenate([table, *parts]) if parts else table
                 for own in words:
-                    if not own or not m.languages:
+                    # Signs such as ½ are part of words, but no letters.
+                    if not m.languages or not any(w.isalpha() or any(map(str.isalpha, w)) for w in own):
                         langs.append("und")
                         scores.append(0.0)
                         continue

@@ -169,8 +169,8 @@ def test_languages_are_told_apart_on_held_out_text(spark):
     model = learn_languages(docs.where("doc_id < 20 or doc_id > 90"), pieces)
     out = docs.where("doc_id between 20 and 40").select("lang", identify(F.col("text"), model).alias("g")).collect()
     assert all(r["lang"] == r["g"]["lang"] and 0.5 < r["g"]["score"] <= 1 for r in out)
-    odd = documents(spark, [(1, None), (2, "12 -- 3"), (3, "ж" * 5000)]).select(identify(F.col("text"), model).alias("g"))
-    assert [r["g"]["lang"] for r in odd.collect()][:2] == ["und", "und"]
+    odd = documents(spark, [(1, None), (2, "12 -- 3"), (3, "½ ²"), (4, "ж" * 5000)]).select(identify(F.col("text"), model).alias("g"))
+    assert [r["g"]["lang"] for r in odd.collect()][:3] == ["und"] * 3
     nothing = learn_languages(documents(spark, []), pieces)
     assert documents(spark, [(1, "abc")]).select(identify(F.col("text"), nothing)["lang"]).first()[0] == "und"
 
@@ -190,6 +190,17 @@ def test_main_text_of_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
 
 
+def test_names_of_elements_tell_the_article_from_its_surroundings():
+    story = "<p>One long paragraph that tells the whole story.</p><p>And a second one.</p>"
+    wanted = "Title\n\nOne long paragraph that tells the whole story.\n\nAnd a second one."
+    for page in (
+        f"<body class='search'><div class='wrap has-sidebar'><div class='post-header'><h1>Title</h1></div>{story}</div><div id=sidebar>Other</div>",
+        f"<main><div class=header><h1>Title</h1></div>{story}</main><article class='comment'>A reader's long opinion on this long story.</article>",
+        f"<div class=siteHeader>My site</div><div id=content><h1>Title</h1>{story}</div><div id=comments><article>I disagree.</article></div>",
+    ):
+        assert main_text(page) == wanted, page
+
+
 @pytest.mark.parametrize("block_words", [10**6, 40])
 def test_contamination_matches_brute_force(spark, block_words):
     items = [(1, " ".join(prose(1, 30))), (2, "What is IT?"), (3, None), (4, "..."), (2, "what is it"), (10, " ".join(prose(2, 14)))]
