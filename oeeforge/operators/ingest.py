@@ -247,12 +247,15 @@ BOOKING_PAYLOAD = [
     "type",
 ]
 
+BOOKING_KEY = ["booking_id", "station_id"]
+
 
 def load_unit_bookings(
     bookings: DataFrame,
     stations: DataFrame,
     work_orders: DataFrame,
     columns: list[str] | None = None,
+    arrival: bool = False,
 ) -> DataFrame:
     """Typed booking fact keyed by (booking_id, station_id).
 
@@ -266,7 +269,8 @@ def load_unit_bookings(
     ``columns`` limits the output to the key, the state and the payload
     prefix covering the columns asked for, so a KPI that needs the state
     and the booking time does not read serial numbers; the values it gets
-    are those of the full load.
+    are those of the full load.  ``arrival`` adds ``loaded_at``, by which
+    :func:`first_bookings` merges loads of separate batches.
     """
     if columns is None:
         payload = BOOKING_PAYLOAD
@@ -291,7 +295,17 @@ def load_unit_bookings(
         "type": F.col("_w.type"),
     }
     keep = [c for c in BOOKING_COLUMNS if c in ("booking_id", "station_id", "state") or c in payload]
-    return first.select(*[out[c].alias(c) for c in keep])
+    when = [F.col("_w.loaded_at").alias("loaded_at")] if arrival else []
+    return first.select(*[out[c].alias(c) for c in keep], *when)
+
+
+def first_bookings(loaded: DataFrame) -> DataFrame:
+    """One row per key of typed bookings with ``loaded_at``: the row that a
+    single load of everything keeps."""
+    first = loaded.groupBy(*BOOKING_KEY).agg(
+        first_by(["loaded_at", F.col("state").isNull().alias("_state_null"), "state"], BOOKING_PAYLOAD).alias("_w")
+    )
+    return first.select(*[c if c in BOOKING_KEY else F.col(f"_w.{c}").alias(c) for c in [*BOOKING_COLUMNS, "loaded_at"]])
 
 
 def reject_unit_bookings(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oeeforge.functions import utc_day
 from oeeforge.operators import ingest, oee
-from oeeforge.operators.ingest import INTERVAL_KEY
+from oeeforge.operators.ingest import BOOKING_KEY, INTERVAL_KEY
 from oeeforge.plans.jobs import store_bookings
 from oeeforge.sources import insert_if_absent, materialize, new_run_dir, path_exists, read_table, stored_rows, upsert
 from oeeforge.sources.tables import table_path
@@ -47,17 +47,48 @@ def _run(stream: DataFrame, handler, checkpoint: str, interval: str | None = Non
 # ---------------------------------------------------------------- bookings
 
 
+def _replace_later_copies(spark: SparkSession, valid: DataFrame, path: str, noted: str) -> DataFrame:
+    """Let rows of ``valid`` that were loaded earlier than the stored copy of
+    their key take its place.  Returns the (booking_day, station_id) of the
+    replaced copies, noted in ``noted`` before the table changes so that a
+    replay after a stop finds them too."""
+    ids = valid.agg(F.min("booking_id").alias("low"), F.max("booking_id").alias("high")).first()
+    near = stored_rows(spark, path, valid).where(F.col("booking_id").between(ids["low"], ids["high"]))
+    stored = materialize(near.join(valid.select(*BOOKING_KEY), BOOKING_KEY, "left_semi"))
+    same = stored.columns
+    first = ingest.first_bookings(stored.unionByName(valid)).withColumn("booking_day", utc_day("date_of_booking"))
+    first = materialize(first.select(*same))
+    later = materialize(stored.exceptAll(first))
+    day_station = "booking_day date, station_id long"
+    if not path_exists(spark, f"{noted}/_SUCCESS"):
+        later.select("booking_day", "station_id").distinct().write.mode("overwrite").parquet(noted)
+    if not later.isEmpty():
+        winners = first.join(later.select(*BOOKING_KEY), BOOKING_KEY, "left_semi")
+        upsert(
+            spark, winners, path, ["booking_day", *BOOKING_KEY], ["booking_day"], replace_keys=later, check_keys=False
+        )
+    return spark.read.schema(day_station).parquet(noted)
+
+
 def apply_booking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, stations, work_orders) -> DataFrame:
     """One micro-batch of landing bookings: quarantine rejects, insert new
-    keys into the stored fact.  Returns the batch's valid rows with their
-    ``booking_day``, whether inserted now or, before a stop, already."""
+    keys into the stored fact, and replace stored copies that were loaded
+    later than the batch's.
+
+    Returns the (booking_day, station_id) that the batch touches, whether
+    written now or, before a stop, already."""
     rejects = ingest.reject_unit_bookings(batch, stations, work_orders)
     rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
         f"{out}/quarantine/batch_id={batch_id}"
     )
-    valid = materialize(ingest.load_unit_bookings(batch, stations, work_orders))
-    store_bookings(spark, valid, f"{out}/{BOOKINGS}")
-    return valid.withColumn("booking_day", utc_day("date_of_booking"))
+    loaded = ingest.load_unit_bookings(batch, stations, work_orders, arrival=True)
+    valid = materialize(loaded.withColumn("booking_day", utc_day("date_of_booking")))
+    touched = valid.select("booking_day", "station_id")
+    if valid.isEmpty():
+        return touched
+    path = f"{out}/{BOOKINGS}"
+    store_bookings(spark, valid, path)
+    return touched.unionByName(_replace_later_copies(spark, valid, path, f"{out}/replaced/batch_id={batch_id}"))
 
 
 def stream_unit_bookings(
@@ -65,10 +96,10 @@ def stream_unit_bookings(
 ) -> DataFrame:
     """Continuously load landing bookings into the booking fact.
 
-    Each micro-batch is validated like the batch load, keeps its first
-    arrival per (booking_id, station_id) and inserts only keys the fact
-    lacks, so a late row never replaces an earlier one and a replayed batch
-    inserts nothing.  ``source`` overrides the landing path (a folder that
+    Each micro-batch is validated like the batch load and merged into the
+    fact, which keeps the copy of each (booking_id, station_id) that was
+    loaded first, in whatever order the files are read; a replayed batch
+    changes nothing.  ``source`` overrides the landing path (a folder that
     receives new files).  Drains what has landed, then returns the fact.
     """
     out = out or new_run_dir(spark, "stream_bookings")

@@ -4,8 +4,10 @@ empty or lose a day, and hand-computed rows.  All rows are made up."""
 import datetime as dt
 
 import pytest
-from builders import bookings, conditions, events, stations
+from builders import bookings, conditions, events, stations, work_orders
+from pyspark.sql import functions as F
 
+from oeeforge import streaming
 from oeeforge.operators import anomaly, ingest, losses, oee
 from oeeforge.plans import jobs, reports
 from oeeforge.sources import insert_if_absent, stored_rows, upsert
@@ -101,3 +103,21 @@ def test_condition_master_is_stored_with_one_stamp(spark, data_dir, tmp_path):
     rows = jobs.condition_master_repair(spark, root, str(tmp_path / "m")).collect()
     assert len(rows) == reports.assign_condition_groups(spark, root).count()
     assert len({r["updated_at"] for r in rows}) == 1 and {4, 5, 6} <= {r["group_id"] for r in rows if r["group_name"]}
+
+
+def test_streamed_bookings_equal_the_batch_load_in_any_file_order(spark, tmp_path):
+    root, source = tmp_path / "landing", str(tmp_path / "arriving")
+    stations(spark).write.parquet(f"{root}/stations.parquet")
+    work_orders(spark).write.parquet(f"{root}/work_orders.parquet")
+    rows = bookings(spark, [
+        (1, "fail", "2026-02-01 05:00:00"), (1, "pass", "2026-02-02 05:00:00"), (2, "pass", "2026-02-01 06:00:00"),
+        (2, None, "2026-02-03 06:00:00"), (3, "scrap", "2026-02-03 07:00:00"),
+    ]).withColumn("id", F.expr("if(station_id = 3, 9, station_id)"))  # two copies of two bookings, on different days
+    rows.write.parquet(f"{root}/unit_bookings.parquet")
+    whole = sorted(map(tuple, reports.ingest_unit_bookings(spark, str(root)).collect()))
+    out = str(tmp_path / "out")
+    for low in (3, 0):  # what was loaded last arrives first
+        rows.where(F.col("serial_number_id").between(f"SN{low}", f"SN{low + 2}")).coalesce(1).write.mode("append").parquet(source)
+        got = streaming.stream_unit_bookings(spark, str(root), out, source=source)
+    assert sorted(map(tuple, got.collect())) == whole and len(whole) == 3
+    assert [r["booking_day"].day for r in spark.read.parquet(f"{out}/replaced").select("booking_day").collect()] == [3]
