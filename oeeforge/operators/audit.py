@@ -96,32 +96,33 @@ def _dup_count(df: DataFrame, keys: list[str]) -> DataFrame:
     return g.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def _fk_count(df: DataFrame, col: str, parent: DataFrame, parent_col: str = "id") -> DataFrame:
-    p = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    miss = df.where(F.col(col).isNotNull()).join(p, df[col] == p["_pk"], "left_anti")
-    return miss.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+def _row_rules(df: DataFrame, refs: dict[str, tuple[str, DataFrame]], filled: dict[str, str] | None = None) -> DataFrame:
+    """(rule, violations) of the rules that single rows can break, in one
+    pass: ``refs`` gives a column and the table whose id it must be, if
+    filled; ``filled`` gives columns that must not be NULL."""
+    counts = {rule: F.count_if(F.col(c).isNull()) for rule, c in (filled or {}).items()}
+    for rule, (c, parent) in refs.items():
+        known = parent.select(F.col("id").alias(f"_{rule}")).dropna().distinct()
+        df = df.join(known, F.col(c) == F.col(f"_{rule}"), "left")
+        counts[rule] = F.count_if(F.col(c).isNotNull() & F.col(f"_{rule}").isNull())
+    found = df.agg(*[n.cast("bigint").alias(rule) for rule, n in counts.items()])
+    return found.unpivot([], list(counts), "rule", "violations")
 
 
 def check_constraints(t: dict[str, DataFrame]) -> DataFrame:
     """Violations of the declared keys and references of the landing
     tables, one row per (table, rule), zero when clean."""
-    ub, ce = t["unit_bookings"], t["condition_events"]
-    rules = [
-        ("stations", "pk_id", _dup_count(t["stations"], ["id"])),
-        ("work_orders", "pk_id", _dup_count(t["work_orders"], ["id"])),
-        ("unit_bookings", "pk_id_station", _dup_count(ub, ["id", "station_id"])),
-        (
-            "unit_bookings",
-            "not_null_time",
-            ub.agg(F.count_if(F.col("date_of_booking").isNull()).cast("bigint").alias("violations")),
+    stations, orders = t["stations"], t["work_orders"]
+    keys = [("stations", "pk_id", ["id"]), ("work_orders", "pk_id", ["id"]), ("unit_bookings", "pk_id_station", ["id", "station_id"])]
+    parts = [_dup_count(t[table], cols).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations") for table, rule, cols in keys]
+    at_station, of_order = {"fk_station": ("station_id", stations)}, {"fk_workorder": ("workorder_id", orders)}
+    rows = {
+        "unit_bookings": _row_rules(t["unit_bookings"], at_station | of_order, {"not_null_time": "date_of_booking"}),
+        "condition_events": _row_rules(
+            t["condition_events"], at_station | {"fk_condition": ("condition_id", t["machine_conditions"])}
         ),
-        ("unit_bookings", "fk_station", _fk_count(ub, "station_id", t["stations"])),
-        ("unit_bookings", "fk_workorder", _fk_count(ub, "workorder_id", t["work_orders"])),
-        ("condition_events", "fk_station", _fk_count(ce, "station_id", t["stations"])),
-        ("condition_events", "fk_condition", _fk_count(ce, "condition_id", t["machine_conditions"])),
-        ("order_assignments", "fk_workorder", _fk_count(t["order_assignments"], "workorder_id", t["work_orders"])),
-        ("order_assignments", "fk_station", _fk_count(t["order_assignments"], "station_id", t["stations"])),
-        ("failure_types", "fk_group", _fk_count(t["failure_types"], "failure_group_id", t["failure_groups"])),
-    ]
-    parts = [df.select(F.lit(tb).alias("table_name"), F.lit(r).alias("rule"), "violations") for tb, r, df in rules]
+        "order_assignments": _row_rules(t["order_assignments"], at_station | of_order),
+        "failure_types": _row_rules(t["failure_types"], {"fk_group": ("failure_group_id", t["failure_groups"])}),
+    }
+    parts += [found.select(F.lit(table).alias("table_name"), "rule", "violations") for table, found in rows.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oeeforge.functions import utc_day
+from oeeforge.functions.columns import MICROS_PER_DAY
 from oeeforge.operators import ingest, losses, oee, quality, repair
 from oeeforge.operators.ingest import INTERVAL_KEY
 from oeeforge.plans.context import Landing
@@ -142,6 +143,8 @@ def mart_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
     )
     store_intervals(spark, t.intervals, f"{out}/machine_condition_data")
     store_bookings(spark, t.bookings, f"{out}/bookings")
+    insert_if_absent(spark, ingest.load_bookings_lenient(t.raw("unit_bookings")), f"{out}/bookings_lenient", ["id"])
+    quarantine_condition_events(spark, root, f"{out}/rejected_events")
     full_refresh(
         ingest.reject_unit_bookings(t.raw("unit_bookings"), t.raw("stations"), t.raw("work_orders")),
         f"{out}/rejected_bookings",
@@ -167,7 +170,9 @@ def mart_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
             "failure_types",
             "machine_condition_data",
             "bookings",
+            "bookings_lenient",
             "rejected_bookings",
+            "rejected_events",
             "kpi_oee_daily",
             "kpi_station_summary",
             "kpi_cycle_time",
@@ -183,7 +188,7 @@ def mart_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def daily_kpi_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Nightly refresh: upsert the daily quality, defect, scrap, OEE,
-    downtime and Pareto tables by day and station, write the MTBF and MTTR
+    availability, performance, downtime and Pareto tables by day and station, write the MTBF and MTTR
     tables (one row per station), then the dashboard overview from the
     stored tables.
 
@@ -212,6 +217,9 @@ def daily_kpi_refresh(spark: SparkSession, root: str, out: str | None = None) ->
         ["production_day"],
         check_keys=False,
     )
+    split = materialize(oee.oee_daily_split(intervals, bookings))
+    for table, build in (("availability_kpi", oee.availability_kpi_daily), ("performance_kpi", oee.performance_kpi_daily)):
+        upsert(spark, build(split), f"{out}/{table}", DAY_STATION, ["production_day"], check_keys=False)
     upsert(
         spark,
         oee.downtime_by_label(intervals, stations),
@@ -243,6 +251,8 @@ def daily_kpi_refresh(spark: SparkSession, root: str, out: str | None = None) ->
             "defect_rate_kpi",
             "scrap_by_day_kpi",
             "oee_kpi",
+            "availability_kpi",
+            "performance_kpi",
             "downtime_by_station_kpi",
             "pareto_losses_kpi",
             "mtbf_kpi",
@@ -280,12 +290,13 @@ def incremental_kpi_refresh(
     raw = t.raw("unit_bookings")
     stations, work_orders = t.raw("stations"), t.raw("work_orders")
     fact, kpi = f"{out}/bookings", f"{out}/quality_kpi"
-    bucket = F.floor(F.unix_date(utc_day("loaded_at")) / batch_days)
     for b in _loaded_batches(raw, batch_days):
         marker = f"{out}/_done/batch={b}"
         if path_exists(spark, marker):
             continue
-        part = raw.where(bucket == b)
+        # Literal bounds, so that Parquet skips what arrived at other times.
+        since, until = (F.timestamp_micros(F.lit(n * batch_days * MICROS_PER_DAY)) for n in (b, b + 1))
+        part = raw.where((F.col("loaded_at") >= since) & (F.col("loaded_at") < until))
         valid = materialize(ingest.load_unit_bookings(part, stations, work_orders))
         new = store_bookings(spark, valid, fact)
         # From all valid rows, not only the inserted: a replay after a stop inserts none.

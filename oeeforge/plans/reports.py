@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oeeforge.operators import anomaly, audit, iforest, ingest, losses, machine_time, oee, planning, quality, repair
 from oeeforge.plans.context import Landing
-from oeeforge.sources import LANDING_TABLES
+from oeeforge.sources import LANDING_TABLES, materialize
 
 
 def _today() -> _dt.date:
@@ -339,7 +339,8 @@ def station_day_features(spark: SparkSession, root: str) -> DataFrame:
 def isolation_forest(spark: SparkSession, root: str, n_trees: int = 100, seed: int = 42) -> DataFrame:
     """Isolation-forest score of every station-day."""
     t = Landing(spark, root)
-    feats = iforest.station_day_features(t.overview, t.quality_daily, t.downtime_label)
+    # The forest reads them four times: means, count, samples and scores.
+    feats = materialize(iforest.station_day_features(t.overview, t.quality_daily, t.downtime_label))
     return iforest.isolation_forest(
         feats, iforest.IFOREST_FEATURES, ["station_id", "production_day"], n_trees=n_trees, seed=seed
     )

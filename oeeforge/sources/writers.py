@@ -98,6 +98,9 @@ def stored_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -> None:
+    if partition_by:
+        # Few files for each partition; adaptive execution splits large ones.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -210,16 +213,27 @@ def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None
     _write(materialize(df), path, "overwrite", partition_by)
 
 
-def write_time_partitioned(
-    df: DataFrame, path: str, day_col: str = "start_day", replace_days: bool = True
-) -> None:
+def _day_digests(df: DataFrame, day_col: str) -> DataFrame:
+    """One row for each day, equal for equal multisets of rows."""
+    row = F.xxhash64(*sorted(df.columns))
+    return df.groupBy(day_col).agg(
+        F.count(F.lit(1)).alias("_n"), F.bit_xor(row).alias("_xor"), F.sum(row.cast("decimal(38,0)")).alias("_sum")
+    )
+
+
+def write_time_partitioned(df: DataFrame, path: str, day_col: str = "start_day") -> None:
     """Lay facts out by day so that day-range reads prune to matching
-    folders.  Only the days present in ``df`` are replaced."""
+    folders.  Of the days in ``df`` only those whose rows differ from the
+    stored ones are written; stored days that ``df`` lacks stay."""
     spark = df.sparkSession
+    if path_exists(spark, path):
+        df = materialize(df)
+        new, old = _day_digests(df, day_col), _day_digests(stored_rows(spark, path, df), day_col)
+        df = df.join(_anti(new, old, new.columns).select(day_col), day_col, "left_semi")
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        _write(df, path, "overwrite" if replace_days else "append", [day_col])
+        _write(df, path, "overwrite", [day_col])
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oeeforge import streaming
 from oeeforge.operators import anomaly, ingest, losses, oee
 from oeeforge.plans import jobs, reports
-from oeeforge.sources import insert_if_absent, stored_rows, upsert
+from oeeforge.sources import insert_if_absent, stored_rows, upsert, write_time_partitioned
 
 
 def test_refresh_stopped_between_its_writes_loses_no_day(spark, data_dir, tmp_path, monkeypatch):
@@ -121,3 +121,15 @@ def test_streamed_bookings_equal_the_batch_load_in_any_file_order(spark, tmp_pat
         got = streaming.stream_unit_bookings(spark, str(root), out, source=source)
     assert sorted(map(tuple, got.collect())) == whole and len(whole) == 3
     assert [r["booking_day"].day for r in spark.read.parquet(f"{out}/replaced").select("booking_day").collect()] == [3]
+
+
+def test_only_changed_days_are_written_again(spark, tmp_path):
+    path, day = str(tmp_path / "t"), dt.date(2026, 2, 1)
+    rows = spark.createDataFrame([(i, i % 2, day + dt.timedelta(i // 4)) for i in range(12)], "k long, v long, start_day date")
+    write_time_partitioned(rows, path)
+    files = set((tmp_path / "t").glob("*/*.parquet"))
+    changed = rows.withColumn("v", F.when(F.col("k") == 5, 7).otherwise(F.col("v"))).where("k < 8")
+    write_time_partitioned(changed, path)
+    assert len(files & set((tmp_path / "t").glob("*/*.parquet"))) == len(files) - 1 == 2
+    got = {r["k"]: r["v"] for r in stored_rows(spark, path, rows).collect()}
+    assert got == {i: 7 if i == 5 else i % 2 for i in range(12)}
