@@ -9,13 +9,15 @@ probability of their weighted Jaccard similarity, and a document needs only
 about ``k log k`` darts in all, however many shingles it has.
 
 Documents that agree in all coordinates of a band meet in a bucket.  A bucket
-never emits all its pairs: each member is compared with the member that
+never emits all its pairs: each member is first compared with the member that
 shares most buckets with others (the likely original of a family of edited
 copies) and with its neighbours in the order of the signature's next
-coordinates (its closest relatives).  Exact copies are grouped by a digest
-before, so thousands of them count as one member.  Every proposed pair is
-checked exactly on the documents' whole shingle sets; the links' connected
-components are the groups.
+coordinates (its closest relatives).  Where that leaves a bucket in several
+groups, its members are joined on their rarest shingles, which finds every
+pair between groups that can still be similar enough.  Exact copies are
+grouped by a digest before, so thousands of them count as one member.  Every
+proposed pair is checked exactly on the documents' whole shingle sets; the
+links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from oeeforge.llm.components import connected_components
 from oeeforge.llm.storage import written
@@ -133,11 +135,9 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def _proposed(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) to check, a few for each member (doc, band, near) of a
-    bucket that holds more than one."""
-    size = F.count("*").over(Window.partitionBy("band"))
-    shared = written(members.withColumn("n", size).where("n > 1"), "buckets")
+def _proposed(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) to check, a few for each member (doc, band, near, n) of a
+    bucket that holds ``n`` > 1."""
     fame = shared.groupBy("doc").agg(F.sum("n").alias("fame"))
     best = (
         shared.join(fame, "doc")
@@ -151,6 +151,68 @@ def _proposed(members: DataFrame) -> DataFrame:
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose shingle sets are similar enough."""
+    # Both sides of these joins grow with the corpus: texts and sets are shuffled once.
+    return (
+        pairs.hint("merge").join(sets.toDF("a", "of_a"), "a")
+        .hint("merge")
+        .join(sets.toDF("b", "of_b"), "b")
+        .where(jaccard("of_a", "of_b") >= similarity)
+    )
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _values(grams: pd.Series) -> pd.Series:
+    return grams.map(lambda g: np.frombuffer(g, np.int32))
+
+
+def _between_groups(sets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Every pair (a, b) of ``sets`` (doc, grams) with different ``labels``
+    (doc, label) that can be similar enough.
+
+    Shingles are ordered from rare to common.  If the first shingle that two
+    sets share has ``i`` of ``n`` before it in one and ``j`` of ``m`` in the
+    other, they share at most ``min(n - i, m - j)``.  So only the rarest
+    shingles of a set are joined, and what a whole family of texts shares
+    proposes no pair of members that differ too much in the rest.
+    """
+    least = similarity - 1e-9
+    grams = sets.select("doc", (F.length("grams") / 4).cast("int").alias("n"), F.explode(_values("grams")).alias("gram"))
+    common = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
+    ranked = (
+        grams.join(common, "gram")
+        .groupBy("doc", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("in"))
+        .select("doc", "n", (F.col("n") - F.size("in")).alias("alone"), F.posexplode("in").alias("at", "in"))
+        .select("doc", "n", (F.col("alone") + F.col("at")).alias("i"), "in.gram")
+        .where(F.col("n") - F.col("i") >= least * F.col("n"))
+    )
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    rare = written(ranked.join(labels.join(sizes, "label"), "doc"), "rare_shingles")
+    # Members of a shingle's largest group need no comparison with each other.
+    main = (
+        rare.groupBy("gram")
+        .agg(F.max(F.struct("size", "label")).alias("main"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high")
+        .select("gram", F.col("main.label").alias("main"))
+    )
+    rare = written(
+        rare.join(main, "gram").select("gram", "doc", "n", "i", "label", (F.col("label") == F.col("main")).alias("inner")),
+        "rare_shingles",
+    )
+    # Of two similar sets, one has the shared shingle among its very first.
+    first = rare.where(F.col("n") - F.col("i") >= least * (F.col("n") + F.col("i")))
+    other = rare.toDF("gram", "b", "m", "j", "label_b", "inner_b")
+    shared = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
+    can_be = (F.col("label") != F.col("label_b")) & (shared >= least * (F.col("n") + F.col("m") - shared))
+    found = [
+        one.join(two, "gram").where(can_be).select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
+        for one, two in ((first.where("!inner"), other), (first.where("inner"), other.where("!inner_b")))
+    ]
+    return found[0].union(found[1]).distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     similarity: float = 0.8,
@@ -181,17 +243,35 @@ def near_duplicates(
     copies = written(signed.groupBy("digest").agg(F.min("doc").alias("first")), "copies")
     originals = signed.join(copies.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi")
     members = originals.select("doc", F.explode(F.arrays_zip("band", "near")).alias("in")).select("doc", "in.*")
-    pairs = written(_proposed(members), "pairs")
+    size_of = F.count("*").over(Window.partitionBy("band"))
+    shared = written(members.withColumn("n", size_of).where("n > 1"), "buckets")
+    pairs = written(_proposed(shared), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    # Both sides of these joins grow with the corpus: texts and sets are shuffled once.
     sets = texts.join(wanted.hint("merge"), "doc", "left_semi").mapInPandas(_shingle_sets(size), "doc long, grams binary")
-    links = (
-        pairs.hint("merge").join(sets.toDF("a", "of_a"), "a")
-        .hint("merge")
-        .join(sets.toDF("b", "of_b"), "b")
-        .where(jaccard("of_a", "of_b") >= similarity)
+    labels = connected_components(_links(pairs, sets, similarity))
+    # Buckets of two are compared; in larger ones of several groups, links between these can be missing.
+    grouped = shared.where("n > 2").join(labels.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "band", "doc", F.coalesce("label", "doc").alias("label")
     )
-    labels = connected_components(links)
+    mixed = grouped.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    open_ = written(grouped.join(mixed, "band", "left_semi").select("doc", "label").distinct(), "open")
+    if not open_.isEmpty():
+        sets = written(
+            texts.join(open_.hint("merge"), "doc", "left_semi").mapInPandas(_shingle_sets(size), "doc long, grams binary"),
+            "sets",
+        )
+        more = _links(written(_between_groups(sets, open_, similarity), "pairs"), sets, similarity)
+        joined = connected_components(
+            more.select("a", "b")
+            .join(open_.toDF("a", "label_a"), "a")
+            .join(open_.toDF("b", "label_b"), "b")
+            .select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+        ).toDF("label", "lowest")
+        # Labels are members of their groups, also where a group is a single document.
+        alone = joined.select(F.col("label").alias("node"), "label").join(labels, "node", "left_anti")
+        labels = (
+            labels.union(alone).join(joined, "label", "left").select("node", F.coalesce("lowest", "label").alias("label"))
+        )
     classes = (
         signed.join(copies, "digest")
         .join(labels.select(F.col("node").alias("first"), "label"), "first", "left")

@@ -102,6 +102,15 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_inside_a_large_family_of_one_template(spark):
+    template, texts = prose(1, 300), []
+    for i in range(400):  # all 0.78 alike, and each even one 0.82 like the next
+        texts.append((i * 7919 % 100_003, " ".join(template + prose(1000 + i // 2, 10) + prose(90_000 + i, 31))))
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    ids = [i for i, _ in texts]
+    assert got == {i: min(pair) for pair in zip(ids[::2], ids[1::2]) for i in pair}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (2, 1)]
     labels = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
