@@ -4,17 +4,16 @@ Every ``gram`` consecutive words form a line that is hashed, wherever the
 text breaks its own lines: passages are often pasted into the middle of a
 line or wrapped anew.  Of each window of line hashes the smallest is kept
 as a fingerprint (winnowing), so any passage of ``min_words`` words holds
-at least one.  Fingerprints that occur again are joined with their first
-occurrence, neighbouring ones become one run, and the run is extended word
-by word in both directions by comparing with the words around the first
-occurrence.  Repeated runs of ``min_words`` words or more are deleted
-wherever they occur later; the first occurrence (smallest document id,
-then position) stays.
-
-Only fingerprints and a few words around the ends of runs are shuffled on
-hashes.  A fingerprint that a third of all documents share is reduced to
-its first occurrence by partial aggregates, and the joins back to it can
-be split by adaptive execution.
+at least one.  Around fingerprints that occur again, every passage of
+``min_words`` words is hashed and joined with its first occurrence (smallest
+document id, then position).  Words of passages that occurred before are
+deleted; earlier text that has only a part of a passage does not hide a
+later text that has all of it.
+
+Only fingerprints and passages around repeated ones are shuffled on hashes.
+A passage that a third of all documents share is reduced to its first
+occurrence by partial aggregates, and the joins back to it can be split by
+adaptive execution.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oeeforge.llm.storage import written
-from oeeforge.llm.text import gram_hashes, spaced_words
+from oeeforge.llm.text import gram_hashes, spaced_words, stretch_hashes
 
 DELETED = "array<struct<start:int,stop:int>>"
 
@@ -85,73 +84,47 @@ def _fingerprints(gram: int, window: int):
     return run
 
 
-def _run_ends(gram: int):
-    """Join neighbouring repeated fingerprints of a document to runs, and
-    return both ends of each run with the matching place in the earlier text."""
+def _passages(gram: int, window: int):
+    """Hash and place of every passage whose fingerprint is a repeated one."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, hits in zip(batch["doc"], batch["hits"]):
-                hits = sorted((h["of"], h["at"] - h["of_at"], h["at"], h["hash"]) for h in hits)
-                start = 0
-                for i in range(1, len(hits) + 1):
-                    if i < len(hits) and hits[i][:2] == hits[i - 1][:2] and hits[i][2] - hits[i - 1][2] <= gram:
-                        continue
-                    (of, shift, first, check), stop = hits[start], hits[i - 1][2] + gram
-                    rows.append((doc, first, stop, check, True, of, first - shift))
-                    rows.append((doc, first, stop, check, False, of, stop - shift))
-                    start = i
-            yield pd.DataFrame(rows, columns=["doc", "start", "stop", "hash", "left", "of", "edge"])
-
-    return run
-
-
-def _surroundings(reach: int):
-    """Word hashes just before and after each asked place of a document."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, text, edges in zip(batch["doc"], batch["text"], batch["edges"]):
-                words = spaced_words(text.encode("utf-8", "replace"))[0].astype(np.uint32)
-                for edge in edges:
-                    before, after = words[max(0, edge - reach) : edge], words[edge : edge + reach]
-                    rows.append((doc, edge, before.tobytes(), after.tobytes()))
-            yield pd.DataFrame(rows, columns=["of", "edge", "before", "after"])
+            ids, places, hashes = [], [], []
+            for doc, text, repeated in zip(batch["doc"].to_numpy(), batch["text"], batch["hashes"]):
+                words = spaced_words(text.encode("utf-8", "replace"))[0]
+                lines = gram_hashes(words, gram)
+                if len(lines) < window:
+                    continue  # another text with the same id has the fingerprints
+                at = np.flatnonzero(np.isin(_sliding(lines, window, np.minimum).view(np.int64), repeated))
+                ids.append(np.full(len(at), doc))
+                places.append(at)
+                hashes.append(stretch_hashes(words, at, at + gram + window - 1))
+            if ids:
+                yield pd.DataFrame(
+                    {
+                        "hash": np.concatenate(hashes).view(np.int64),
+                        "doc": np.concatenate(ids),
+                        "at": np.concatenate(places).astype(np.int32),
+                    }
+                )
 
     return run
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
-    """Number of equal values before the first difference."""
-    n = min(len(a), len(b))
-    other = np.flatnonzero(a[:n] != b[:n])
-    return int(other[0]) if len(other) else n
-
-
-def _cut(text: str, runs: list, gram: int, min_words: int) -> tuple[str, list[tuple[int, int]], int]:
-    """The text without its repeated runs, their places in code points, and
-    the number of words deleted."""
+def _cut(text: str, places: np.ndarray, hashes: np.ndarray, min_words: int) -> tuple[str, list[tuple[int, int]], int]:
+    """The text without its repeated passages, their places in code points,
+    and the number of words deleted."""
     data = text.encode("utf-8", "replace")
     words, starts, stops = spaced_words(data)
-    short = words.astype(np.uint32)
-    lines = gram_hashes(words, gram).view(np.int64)
+    fits = places + min_words <= len(words)
+    places, hashes = places[fits], hashes[fits]
+    # Others were found in another text with the same id.
+    places = places[stretch_hashes(words, places, places + min_words).view(np.int64) == hashes]
     repeated = np.zeros(len(words) + 1, np.int64)
-    for run in runs:
-        start, stop = run["start"], run["stop"]
-        if stop > len(words) or lines[start] != run["hash"]:
-            continue  # found in another text with the same id
-        around = np.frombuffer(run["words"], np.uint32)
-        if run["left"]:
-            start -= _agreeing(short[:start][::-1], around[::-1])
-        else:
-            stop += _agreeing(short[stop:], around)
-        repeated[start] += 1
-        repeated[stop] -= 1
+    np.add.at(repeated, places, 1)
+    np.add.at(repeated, places + min_words, -1)
     inside = np.diff(np.cumsum(repeated) > 0, prepend=False, append=False)
     edges = np.flatnonzero(inside).reshape(-1, 2)
-    edges = edges[edges[:, 1] - edges[:, 0] >= min_words]
     kept, spans, at, chars = [], [], 0, 0
     for first, last in edges:
         begin, end = int(starts[first]), int(starts[last]) if last < len(words) else len(data)
@@ -178,7 +151,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     one document: equal ones all stay.
     """
     gram = (min_words + 2) // 2
-    window = min_words - gram + 1  # at most gram: neighbouring fingerprints of a run touch
+    window = min_words - gram + 1
     slim = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     texts = slim.where(F.col("doc").isNotNull() & F.col("text").isNotNull())
     prints = written(
@@ -187,35 +160,29 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         ),
         "fingerprints",
     )
-    firsts = written(
-        prints.groupBy("hash")
+    again = prints.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    asked = prints.join(again, "hash").groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
+    passages = written(
+        texts.join(asked, "doc").mapInPandas(_passages(gram, window), "hash long, doc long, at int"), "passages"
+    )
+    firsts = (
+        passages.groupBy("hash")
         .agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("hash", F.col("first.doc").alias("of"), F.col("first.at").alias("of_at")),
-        "repeated",
-    )
-    hits = prints.join(firsts, "hash").where("doc != of or at != of_at")
-    ends = written(
-        hits.groupBy("doc")
-        .agg(F.collect_list(F.struct("of", "of_at", "at", "hash")).alias("hits"))
-        .mapInPandas(_run_ends(gram), "doc long, start int, stop int, hash long, left boolean, of long, edge int"),
-        "runs",
-    )
-    asked = ends.groupBy(F.col("of").alias("doc")).agg(F.collect_set("edge").alias("edges"))
-    around = texts.join(asked, "doc").mapInPandas(
-        _surroundings(window), "of long, edge int, before binary, after binary"
+        .select("hash", F.col("first.doc").alias("of"), F.col("first.at").alias("of_at"))
     )
     runs = (
-        ends.join(around, ["of", "edge"])
-        .withColumn("words", F.when(F.col("left"), F.col("before")).otherwise(F.col("after")))
+        passages.join(firsts, "hash")
+        .where("doc != of or at != of_at")
         .groupBy(F.col("doc").alias("_repeat_of"))
-        .agg(F.collect_list(F.struct("start", "stop", "hash", "left", "words")).alias("_repeats"))
+        .agg(F.collect_list(F.struct("at", "hash")).alias("_repeats"))
+        .select("_repeat_of", F.struct(F.col("_repeats.at").alias("at"), F.col("_repeats.hash").alias("hash")).alias("_repeats"))
     )
 
     @F.pandas_udf(f"text string, deleted {DELETED}, n_deleted int")
-    def cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, places: pd.Series, hashes: pd.Series) -> pd.DataFrame:
         rows = [
-            (None, [], 0) if t is None else _cut(t, r, gram, min_words) for t, r in zip(text, runs)
+            (None, [], 0) if t is None else _cut(t, p, h, min_words) for t, p, h in zip(text, places, hashes)
         ]
         return pd.DataFrame(
             {
@@ -228,7 +195,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     found = F.col("_repeats").isNotNull()
     joined = docs.drop("n_deleted", "deleted").join(runs, F.col("doc_id") == F.col("_repeat_of"), "left")
     columns = [c for c in joined.columns if c not in ("_repeat_of", "_repeats")]
-    joined = joined.withColumn("_cut", cut(F.when(found, F.col("text")), F.col("_repeats")))
+    joined = joined.withColumn("_cut", cut(F.when(found, F.col("text")), F.col("_repeats.at"), F.col("_repeats.hash")))
     return joined.select(
         *[F.when(found, F.col("_cut.text")).otherwise(F.col("text")).alias("text") if c == "text" else c for c in columns],
         F.col("_cut.n_deleted").alias("n_deleted"),

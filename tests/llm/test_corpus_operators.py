@@ -56,6 +56,17 @@ def test_a_repeated_passage_is_cut_out_of_the_middle_of_a_line(spark):
     assert drop_repeats(documents(spark, [])).count() == 0
 
 
+def test_a_part_in_earlier_text_does_not_hide_a_repeated_passage(spark):
+    texts = []
+    for k in range(20):
+        passage = prose(k, 50)
+        part = passage[:40] if k % 2 else passage[10:]
+        for n, words in enumerate((part, passage, passage)):
+            texts.append((3 * k + n, " ".join(prose(100 + 3 * k + n, 30) + words + prose(900 + 3 * k + n, 30))))
+    out = {r["doc_id"]: r["n_deleted"] or 0 for r in drop_repeats(documents(spark, texts)).collect()}
+    assert out == {i: 50 if i % 3 == 2 else 0 for i, _ in texts}
+
+
 def test_every_window_holds_a_fingerprint():
     rng = np.random.default_rng(1)
     for values in (rng.integers(1, 2**60, 500), np.ones(300), np.tile([5, 3, 9], 100), rng.integers(1, 4, 400)):
