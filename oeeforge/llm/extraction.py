@@ -2,7 +2,8 @@
 
 Every node of the page's tree gets a density: its characters per tag, raised
 for text and lowered for links.  The node whose children's densities have
-the largest sum holds the article.  Elements that never belong to one
+the largest sum holds the article, or its largest part; parts beside it that
+are as dense as the way from the page's body to it belong to it too.  Elements that never belong to one
 (navigation, forms, scripts, adverts, comments of readers and the like) are
 left out before.
 """
@@ -39,6 +40,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul caption".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Open elements that a new element of the same row ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HOLDERS = {"ul", "ol", "dl", "table", "html", "body"}
@@ -115,8 +117,8 @@ class _Page(HTMLParser):
         self.pieces.append((self.open[-1], data))
 
 
-def _main_node(page: _Page) -> int:
-    """The node that holds the article."""
+def _main_nodes(page: _Page) -> set[int]:
+    """The nodes that hold the article."""
     n = len(page.tags)
     chars, link_chars, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
     in_link = [False] * n
@@ -155,16 +157,27 @@ def _main_node(page: _Page) -> int:
         path.append(page.parents[path[-1]])
     for names in (("article",), ("main",)):
         if within := [i for i in path if page.tags[i] in names]:
-            return within[-1]
-    # Take in headings and paragraphs beside the node, as long as its
-    # surroundings are as dense as the path to the body and hold few links.
+            return {within[-1]}
+    # Take in what stands beside the node, as long as its surroundings hold few links.
     threshold = min(densities[i] for i in path)
     for above in path[1:-1]:
-        more, more_linked = chars[above] - chars[best], link_chars[above] - link_chars[best]
-        if densities[above] < threshold or 3 * more_linked > more:
+        if 3 * (link_chars[above] - link_chars[best]) > chars[above] - chars[best]:
             break
         best = above
-    return best
+    # From the body down, each part that is dense enough adds its own best node, and headings beside it stay.
+    top = list(range(n))  # the node of the largest sum in each subtree, the outermost of equals
+    for i in range(n - 1, 0, -1):
+        above = page.parents[i]
+        if not page.outside[i] and (sums[top[i]], -top[i]) > (sums[top[above]], -top[above]):
+            top[above] = top[i]
+    dense, found = [False] * n, {best}
+    for i in range(body, n):
+        dense[i] = i == body or (dense[page.parents[i]] and chars[i] > 0 and densities[i] >= threshold)
+        if dense[i] and not page.outside[i] and 3 * link_chars[top[i]] <= chars[top[i]]:
+            found.add(top[i])
+        elif i > body and dense[page.parents[i]] and page.tags[i] in HEADINGS and 3 * link_chars[i] <= chars[i]:
+            found.add(i)
+    return found
 
 
 def main_text(html: str | None) -> str:
@@ -174,12 +187,12 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    top = _main_node(page)
+    main = _main_nodes(page)
     inside = [False] * len(page.tags)
     for i in range(len(inside)):
-        inside[i] = not page.outside[i] and (i == top or (i > 0 and inside[page.parents[i]]))
+        inside[i] = not page.outside[i] and (i in main or (i > 0 and inside[page.parents[i]]))
     blocks, block = [], []
-    for i, piece in [*page.pieces, (top, None)]:
+    for i, piece in [*page.pieces, (0, None)]:
         if piece is None:
             blocks.append(" ".join("".join(block).split()))
             block = []

@@ -210,6 +210,13 @@ def test_main_text_of_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
 
 
+def test_an_article_in_several_blocks_is_kept_whole():
+    parts = [[f"Paragraph {k} of part {part}. " + " ".join(prose(10 * part + k, 50)) for k in range(5)] for part in (1, 2)]
+    blocks = "".join("<div>" + "".join(f"<p>{p}</p>" for p in part) + "</div>" for part in parts)
+    menu = "<div>" + "<a href=/x>Other page</a> " * 20 + "</div>"
+    assert main_text(f"<body>{menu}<h1>The heading</h1>{blocks}") == "\n\n".join(["The heading", *parts[0], *parts[1]])
+
+
 def test_names_of_elements_tell_the_article_from_its_surroundings():
     story = "<p>One long paragraph that tells the whole story.</p><p>And a second one.</p>"
     wanted = "Title\n\nOne long paragraph that tells the whole story.\n\nAnd a second one."
