@@ -5,13 +5,16 @@ for text and lowered for links.  The node whose children's densities have
 the largest sum holds the article, or its largest part; parts beside it that
 are as dense as the way from the page's body to it belong to it too.  Elements that never belong to one
 (navigation, forms, scripts, adverts, comments of readers and the like) are
-left out before.
+left out before.  Class names only count as a sign of such parts while they
+mark less than half of the page's text: page builders and layouts use the same
+words for what holds the article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,6 +34,10 @@ MARKS = frozenset(
     "subscribe subscription share sharing social related recommended comment comments disqus respond replies widget "
     "complementary contentinfo search alert".split()
 )
+#: Those of readers' comments, which are often longer than the article.
+READERS = frozenset("comment comments disqus respond replies reply".split())
+#: Characters below which a marked text is a notice, if the page has any other text.
+SHORT = 200
 #: Words beside ``header`` that make it the article's own.
 OWN_HEADER = frozenset("article post entry story content page".split())
 #: Class names that only tell whether a page has such a part.
@@ -52,6 +59,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.outside = ["html"], [-1], [False]
+        self.marks: list[frozenset[str]] = [frozenset()]
         self.open = [0]
         self.pieces: list[tuple[int, str | None]] = []
 
@@ -76,7 +84,10 @@ class _Page(HTMLParser):
         above = self.open[-1]
         self.tags.append(tag)
         self.parents.append(above)
-        self.outside.append(self.outside[above] or self._is_outside(tag, dict(attrs)))
+        named = dict(attrs)
+        self.outside.append(self.outside[above] or self._is_outside(tag, named))
+        marks = self._marks(tag, named)
+        self.marks.append(self.marks[above] | marks if marks else self.marks[above])
         if tag in BLOCKS:
             self.pieces.append((len(self.tags) - 1, None))
         elif tag in VOID or tag in ("td", "th"):
@@ -89,18 +100,41 @@ class _Page(HTMLParser):
             return True
         if tag in ("body", "main", "h1"):
             return False
-        in_article = any(self.tags[i] in ("article", "main") for i in self.open)
         if tag == "header":
-            return not in_article
-        if "hidden" in attrs or re.search(r"display\s*:\s*none", attrs.get("style") or ""):
-            return True
+            return not self._in_article()
+        return "hidden" in attrs or bool(re.search(r"display\s*:\s*none", attrs.get("style") or ""))
+
+    def _in_article(self) -> bool:
+        return any(self.tags[i] in ("article", "main") for i in self.open)
+
+    def _marks(self, tag: str, attrs: dict) -> set[str]:
+        """Words in the element's names that mark parts outside the article."""
+        if tag in ("body", "main", "h1", "header"):
+            return set()
         named = _ABOUT.sub(" ", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")))
         words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
         if tag == "article":
-            return not words.isdisjoint(("comment", "comments", "reply"))
-        if in_article or words & OWN_HEADER:
+            return words & {"comment", "comments", "reply"}
+        if "header" in words and (words & OWN_HEADER or self._in_article()):
             words.discard("header")
-        return not words.isdisjoint(MARKS)
+        return words & MARKS
+
+    def leave_out_marked(self) -> None:
+        """Put marked elements outside, but for marks on most of the text."""
+        total, marked = 0, Counter()
+        for i, piece in self.pieces:
+            if piece and not self.outside[i] and not any(self.tags[k] == "a" for k in (i, self.parents[i])):
+                size = len("".join(piece.split()))
+                total += size
+                for mark in self.marks[i]:
+                    marked[mark] += size
+
+        def is_sign(mark: str) -> bool:
+            share = 0.9 if mark in READERS else 0.5
+            return marked[mark] < share * total or marked[mark] < min(total, SHORT) or not total
+
+        signs = {mark for mark in frozenset().union(*set(self.marks)) if is_sign(mark)}
+        self.outside = [out or not signs.isdisjoint(marks) for out, marks in zip(self.outside, self.marks)]
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -187,6 +221,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    page.leave_out_marked()
     main = _main_nodes(page)
     inside = [False] * len(page.tags)
     for i in range(len(inside)):

@@ -228,6 +228,21 @@ def test_names_of_elements_tell_the_article_from_its_surroundings():
         assert main_text(page) == wanted, page
 
 
+def test_a_main_text_survives_its_class_names():
+    texts = [f"Paragraph {k}. " + " ".join(prose(k, 50)) for k in range(4)]
+    widget = "<div class='elementor-widget elementor-widget-{}'>{}</div>"
+    built = widget.format("heading", "<h2>Title</h2>") + "".join(widget.format("text-editor", f"<p>{t}</p>") for t in texts)
+    rest = "<div class='cookie-notice'>We use cookies.</div><div class='widget related'>Read this next.</div>"
+    plain = "<h2>Title</h2>" + "".join(f"<p>{t}</p>" for t in texts)
+    for page in (
+        f"<body><div>{built}</div>{rest}",
+        f"<body><article>{built}</article>{rest}",
+        f"<body><div class='layout sidebar-right'>{plain}</div>{rest}",
+        f"<body><div class=search-result-page>{plain}</div>{rest}",
+    ):
+        assert main_text(page) == "\n\n".join(["Title", *texts]), page
+
+
 @pytest.mark.parametrize("block_words", [10**6, 40])
 def test_contamination_matches_brute_force(spark, block_words):
     items = [(1, " ".join(prose(1, 30))), (2, "What is IT?"), (3, None), (4, "..."), (2, "what is it"), (10, " ".join(prose(2, 14)))]
