@@ -2,6 +2,7 @@
 
 Each function takes (spark, root), where ``root`` holds ``documents``,
 ``labels``, ``pages``, ``benchmark`` and ``embeddings`` as Parquet.
+Conversations are passed as a table.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oeeforge.llm.collocations import mine_phrases
+from oeeforge.llm.conversation_trie import build_trie, node_digests
 from oeeforge.llm.decontamination import find_contamination
 from oeeforge.llm.extraction import extract_text
 from oeeforge.llm.language_id import identify, learn_languages, read_pieces
@@ -18,6 +21,7 @@ from oeeforge.llm.near_dedup import near_duplicates
 from oeeforge.llm.neighbours import nearest_neighbours
 from oeeforge.llm.quality import learn_quality, quality_score
 from oeeforge.llm.secret_scan import find_secrets, labelled_samples, learn_models
+from oeeforge.llm.toxicity import learn_toxicity, toxicity_score
 from oeeforge.llm.url_filter import judge_urls
 from oeeforge.sources.tables import read_table
 
@@ -108,3 +112,27 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document, learned from the toxic documents in
+    four fifths of the labels and from unlabelled text; the rest is held
+    out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = _remainder(5) == 0
+    model = learn_toxicity(docs.where(~held_out), read_table(spark, root, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, root, "documents"))
+
+
+def conversation_prefixes(turns: DataFrame, everyone: DataFrame | None = None) -> DataFrame:
+    """The beginnings that conversations share: one row for each node of
+    their prefix trie, with a digest of the conversations that end there."""
+    trie = build_trie(turns, everyone)
+    nodes = trie.nodes.join(node_digests(trie.ends), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)))
