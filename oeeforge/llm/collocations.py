@@ -39,7 +39,7 @@ FULL = 1_000_000
 #: Bits of a phrase bitmap (8 MB).
 BITS = 1 << 26
 #: Characters of text that are hashed at once.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else c for c in range(256))
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -79,7 +79,8 @@ class _Words:
         begin, end = self.starts[at[first]], self.stops[at[first] + size - 1]
         offsets = np.zeros(len(begin) + 1, np.int32)
         np.cumsum(end - begin, out=offsets[1:])
-        letters = self.raw[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], end - begin)]
+        shift = (begin - offsets[:-1]).astype(np.int32)
+        letters = self.raw[np.arange(offsets[-1], dtype=np.int32) + np.repeat(shift, end - begin)]
         return pa.StringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(letters)), n
 
 
@@ -96,12 +97,14 @@ def _count(docs: DataFrame, choose, *bitmaps: np.ndarray) -> DataFrame:
     def chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
         texts: dict[str, list[str]] = {}
         held: dict[str, int] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            texts.setdefault(lang, []).append(text)
-            held[lang] = held.get(lang, 0) + len(text)
-            if held[lang] >= CHUNK:
-                yield lang, texts.pop(lang)
-                del held[lang]
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
+                texts.setdefault(lang, []).append(text)
+                held[lang] = held.get(lang, 0) + len(text)
+                if held[lang] >= CHUNK:
+                    yield lang, texts.pop(lang)
+                    del held[lang]
         yield from texts.items()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,11 +198,22 @@ def _scored(phrases: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
+def _best(phrases: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` phrases of each language, numbered in ``nth``.  Each
+    language is first reduced in 16 parts, so the task that orders it reads
+    no more than 16 times ``n`` rows."""
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(16))
+    for keys in (["lang", part], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        phrases = phrases.withColumn("nth", nth).where(F.col("nth") <= n)
+    return phrases
+
+
 def _levels(pairs: DataFrame, rank: int) -> DataFrame:
     """The score of the pair at ``rank`` in each language; 0 if there are
     fewer."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"))
-    best = pairs.select("lang", "score").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rank)
+    best = _best(pairs.select("lang", "phrase", "a", "score"), rank)
     return best.groupBy("lang").agg(F.when(F.max("nth") == rank, F.min("score")).otherwise(0).alias("level"))
 
 
@@ -264,8 +278,6 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 30, absorbed: in
     found = done[0]
     for more in done[1:]:
         found = found.unionByName(more)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(F.broadcast(total), "lang").select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", F.col("score").cast("long").alias("score")
+    return _best(found, top).join(total, "lang").select(
+        "lang", F.col("nth").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", F.col("score").cast("long").alias("score")
     )
