@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oeeforge.functions import exact_ratio, utc_day
 from oeeforge.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR
 
-#: Width of the pieces in which bookings and states of a station meet.
-MEETING_MICROS = 600_000_000
+#: Widths of the pieces in which bookings and states of a station meet: ten
+#: minutes, and a day for states of a day or longer.
+MEETING_MICROS = (600_000_000, MICROS_PER_DAY)
 
 
 def _pieces(df: DataFrame, start: str, stop: str, width: int, name: str) -> DataFrame:
@@ -25,7 +28,8 @@ def state_coverage_daily(intervals: DataFrame) -> DataFrame:
 
     States are cut at UTC midnights.  Days without any between a station's
     first and last day are listed too, with a gap of 24 hours.  The union of
-    the states is formed hour by hour, so a window holds one station's hour.
+    the states is formed hour by hour, so a window holds one station's hour;
+    a state that fills a whole day needs no hours.
     """
     spans = intervals.select(
         "station_id", F.unix_micros("event_time").alias("_s"), F.unix_micros("end_time").alias("_e")
@@ -36,7 +40,8 @@ def state_coverage_daily(intervals: DataFrame) -> DataFrame:
         F.greatest("_s", F.col("_day") * MICROS_PER_DAY).alias("_s"),
         F.least("_e", (F.col("_day") + 1) * MICROS_PER_DAY).alias("_e"),
     )
-    hours = _pieces(days, "_s", "_e", MICROS_PER_HOUR, "_hour").select(
+    full = F.col("_e") - F.col("_s") == MICROS_PER_DAY
+    hours = _pieces(days.where(~full), "_s", "_e", MICROS_PER_HOUR, "_hour").select(
         "station_id",
         "_day",
         "_hour",
@@ -55,6 +60,12 @@ def state_coverage_daily(intervals: DataFrame) -> DataFrame:
             F.sum("_new").alias("covered"),
         )
     )
+    whole = days.where(full).groupBy("station_id", "_day").agg(F.count(F.lit(1)).alias("interval_count"))
+    whole = whole.select(
+        "*", (F.col("interval_count") * MICROS_PER_DAY).alias("recorded"), F.lit(MICROS_PER_DAY).alias("covered")
+    )
+    found = found.unionByName(whole).groupBy("station_id", "_day")
+    found = found.agg(*[f(c).alias(c) for f, c in ((F.sum, "interval_count"), (F.sum, "recorded"), (F.max, "covered"))])
     every = (
         spans.groupBy("station_id")
         .agg(F.floor(F.min("_s") / MICROS_PER_DAY).alias("_from"), F.floor((F.max("_e") - 1) / MICROS_PER_DAY).alias("_to"))
@@ -81,24 +92,35 @@ def defects_by_machine_state(intervals: DataFrame, bookings: DataFrame) -> DataF
     station was in, NULL outside all states.
 
     Of several states at once the one that started last counts, then the
-    smallest condition id.  Bookings and states meet in ten-minute pieces of
-    a station's time, so a busy station is spread over many tasks."""
+    smallest condition id.  Bookings and states meet in pieces of a station's
+    time, so a busy station is spread over many tasks."""
     states = intervals.select(
         "station_id", "condition_id", F.unix_micros("event_time").alias("_s"), F.unix_micros("end_time").alias("_e")
     ).where("_e > _s")
-    states = _pieces(states, "_s", "_e", MEETING_MICROS, "_piece")
     booked = bookings.select(
         "booking_id",
         "station_id",
         F.unix_micros("date_of_booking").alias("_t"),
         F.coalesce(F.lower(F.trim("state")).isin("fail", "scrap"), F.lit(False)).alias("_defect"),
-    ).withColumn("_piece", F.floor(F.col("_t") / MEETING_MICROS))
-    during = (booked["_t"] >= states["_s"]) & (booked["_t"] < states["_e"])
-    same = (booked["station_id"] == states["station_id"]) & (booked["_piece"] == states["_piece"])
+    )
+    # Only the time in which a station books units matters, whenever its states end.
+    busy = booked.groupBy("station_id").agg(F.min("_t").alias("_from"), (F.max("_t") + 1).alias("_to"))
+    clipped = states.join(busy, "station_id").select(
+        "station_id", "condition_id", "_s", F.greatest("_s", "_from").alias("_a"), F.least("_e", "_to").alias("_e")
+    )
+    short, day = MEETING_MICROS
+    clipped = clipped.where("_e > _a").withColumn("_width", F.when(F.col("_e") - F.col("_a") < day, short).otherwise(day))
+    states = clipped.withColumn(
+        "_piece", F.explode(F.sequence(F.floor(F.col("_a") / F.col("_width")), F.floor((F.col("_e") - 1) / F.col("_width"))))
+    )
+    booked = booked.withColumn("_width", F.explode(F.array(F.lit(short), F.lit(day))))
+    booked = booked.withColumn("_piece", F.floor(F.col("_t") / F.col("_width")))
+    during = (booked["_t"] >= states["_a"]) & (booked["_t"] < states["_e"])
+    same = reduce(lambda a, b: a & b, [booked[c] == states[c] for c in ("station_id", "_width", "_piece")])
     latest = F.min(F.when(F.col("_s").isNotNull(), F.struct(-F.col("_s"), F.col("condition_id"))))
     each = (
         booked.join(states, same & during, "left")
-        .groupBy(booked["station_id"], booked["_piece"], "booking_id", "_defect")
+        .groupBy(booked["station_id"], "booking_id", "_defect")
         .agg(latest.alias("_state"))
     )
     total, defects = F.count(F.lit(1)), F.count_if("_defect")

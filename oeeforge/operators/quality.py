@@ -412,3 +412,43 @@ def measurement_limit_violations(measurements: DataFrame) -> DataFrame:
         "out_of_limits",
         _pct(F.col("out_of_limits"), F.col("checked")).alias("out_of_limits_pct"),
     )
+
+
+def cycle_time_summaries(bookings: DataFrame, accuracy: int = 800) -> DataFrame:
+    """Cycle times per UTC booking day and station: their number, minimum,
+    maximum and a quantile sketch.
+
+    Sketches of several days merge into that of the whole period, so a
+    summary of any range needs no bookings.  A sketch holds a few kilobytes
+    whatever the number of bookings; with ``accuracy`` 800 its quantiles are
+    off by less than half a percent of the ranks.  A busy station's bookings
+    are sketched where they lie and only the sketches are shuffled."""
+    cycle = F.col("real_cycle_time").cast("double")
+    return (
+        bookings.where("real_cycle_time > 0")
+        .groupBy(utc_day("date_of_booking").alias("booking_day"), "station_id")
+        .agg(
+            F.count(F.lit(1)).alias("measured_bookings"),
+            F.min(cycle).alias("min_cycle_time"),
+            F.max(cycle).alias("max_cycle_time"),
+            F.kll_sketch_agg_double(cycle, accuracy).alias("cycle_times"),
+        )
+    )
+
+
+def cycle_time_quartiles(summaries: DataFrame, *keys) -> DataFrame:
+    """Quartiles of the cycle times per ``keys`` (columns of
+    :func:`cycle_time_summaries`, or expressions of them), which may span any
+    days and stations."""
+    merged = summaries.groupBy(*keys).agg(
+        F.sum("measured_bookings").alias("measured_bookings"),
+        F.min("min_cycle_time").alias("min_cycle_time"),
+        F.max("max_cycle_time").alias("max_cycle_time"),
+        F.kll_merge_agg_double("cycle_times").alias("_all"),
+    )
+    names = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    return merged.select(
+        *[c for c in merged.columns if c not in ("max_cycle_time", "_all")],
+        *[F.kll_sketch_get_quantile_double("_all", F.lit(p)).alias(name) for name, p in names.items()],
+        "max_cycle_time",
+    )

@@ -9,6 +9,8 @@ resuming after a failure, converges to the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from oeeforge.functions import utc_day
 from oeeforge.functions.columns import MICROS_PER_DAY
 from oeeforge.operators import ingest, losses, oee, quality, repair
-from oeeforge.operators.ingest import INTERVAL_KEY
 from oeeforge.plans.context import Landing
+from oeeforge.plans.loads import apply_event_batch, replace_later_copies, store_bookings
 from oeeforge.sources import (
     full_refresh,
     insert_if_absent,
@@ -26,6 +28,7 @@ from oeeforge.sources import (
     new_run_dir,
     path_exists,
     read_table,
+    replacing_partitions,
     snapshot,
     stored_rows,
     upsert,
@@ -33,6 +36,10 @@ from oeeforge.sources import (
 )
 
 DAY_STATION = ["production_day", "station_id"]
+CYCLE_TIMES = (
+    "booking_day date, station_id long, measured_bookings long, min_cycle_time double, max_cycle_time double, "
+    "cycle_times binary"
+)
 
 
 def _summary(spark: SparkSession, out: str, tables: list[str]) -> DataFrame:
@@ -49,35 +56,12 @@ def _summary(spark: SparkSession, out: str, tables: list[str]) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 
-def store_intervals(spark: SparkSession, intervals: DataFrame, path: str) -> DataFrame:
-    """Insert closed intervals whose key is new, laid out by start day.
-
-    The anti join against the stored keys carries ``start_day``, a
-    partition column, so only the days present in the batch are scanned."""
-    batch = ingest.with_start_day(intervals)
-    return insert_if_absent(
-        spark, batch, path, ["start_day", *INTERVAL_KEY], partition_by=["start_day"], range_keys=["start_day"]
-    )
-
-
-def store_bookings(spark: SparkSession, bookings: DataFrame, path: str) -> DataFrame:
-    """Insert bookings whose (booking_id, station_id) is new, laid out by
-    UTC booking day.  The key lookup reads only the two key columns of the
-    stored fact, within the batch's booking-id range (ids grow with time,
-    so row-group statistics skip most of the fact); a resend may carry
-    another booking time, so the day cannot narrow it."""
-    batch = bookings.withColumn("booking_day", utc_day("date_of_booking"))
-    return insert_if_absent(
-        spark, batch, path, ["booking_id", "station_id"], partition_by=["booking_day"], range_keys=["booking_id"]
-    )
-
-
 def write_time_partitioned_intervals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store closed intervals partitioned by start day (only changed days
     are replaced) and read them back."""
     out = out or new_run_dir(spark, "intervals")
     t = Landing(spark, root)
-    write_time_partitioned(ingest.with_start_day(t.intervals), out, "start_day")
+    write_time_partitioned(ingest.with_start_day(t.intervals), out, "start_day", whole=True)
     return spark.read.parquet(out)
 
 
@@ -141,7 +125,11 @@ def mart_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
         f"{out}/failure_types",
         ["failure_type_id"],
     )
-    store_intervals(spark, t.intervals, f"{out}/machine_condition_data")
+    # Closes the intervals that earlier loads had to leave open.
+    apply_event_batch(
+        spark, t.raw("condition_events"), uuid.uuid4().hex, out, t.raw("stations"), t.raw("machine_conditions"),
+        table="machine_condition_data",
+    )
     store_bookings(spark, t.bookings, f"{out}/bookings")
     insert_if_absent(spark, ingest.load_bookings_lenient(t.raw("unit_bookings")), f"{out}/bookings_lenient", ["id"])
     quarantine_condition_events(spark, root, f"{out}/rejected_events")
@@ -262,13 +250,42 @@ def daily_kpi_refresh(spark: SparkSession, root: str, out: str | None = None) ->
     )
 
 
+def store_cycle_times(bookings: DataFrame, path: str) -> None:
+    """Summarise the cycle times of ``bookings`` per day and station and store
+    them by day.  The days in ``bookings`` are replaced and must be whole;
+    the others stay, so a nightly run only passes the days that changed."""
+    spark = bookings.sparkSession
+    with replacing_partitions(spark):
+        summaries = quality.cycle_time_summaries(bookings)
+        summaries.hint("rebalance", "booking_day").write.mode("overwrite").partitionBy("booking_day").parquet(path)
+
+
+def stored_cycle_times(spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """The stored summaries from ``first`` to ``last`` (both included); only
+    those days' folders are read."""
+    stored = spark.read.schema(CYCLE_TIMES).parquet(path)
+    for day, within in ((first, F.col("booking_day") >= F.lit(first)), (last, F.col("booking_day") <= F.lit(last))):
+        stored = stored if day is None else stored.where(within)
+    return stored
+
+
+def cycle_time_by_period(
+    spark: SparkSession, root: str, out: str | None = None, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Store daily summaries of the cycle times and return each station's
+    quartiles per month, from the summaries alone; ``first`` and ``last``
+    narrow the days that count."""
+    out = out or new_run_dir(spark, "cycle_times")
+    store_cycle_times(Landing(spark, root).bookings_with("date_of_booking", "real_cycle_time"), out)
+    month = F.trunc("booking_day", "month").alias("month_start")
+    return quality.cycle_time_quartiles(stored_cycle_times(spark, out, first, last), month, "station_id")
+
+
 def _loaded_batches(bookings: DataFrame, batch_days: int) -> list[tuple]:
-    """Arrival-time batch bounds: one per ``batch_days`` UTC days of
-    ``loaded_at`` that hold rows (a list as long as the number of batches)."""
-    d = bookings.select(
-        F.floor(F.unix_date(utc_day("loaded_at")) / batch_days).alias("b")
-    ).distinct().orderBy("b")
-    return [r["b"] for r in d.collect()]
+    """(number, rows) of the arrival-time batches: one per ``batch_days`` UTC
+    days of ``loaded_at`` that hold rows."""
+    number = F.floor(F.unix_date(utc_day("loaded_at")) / batch_days).alias("b")
+    return sorted(tuple(r) for r in bookings.groupBy(number).count().collect())
 
 
 def incremental_kpi_refresh(
@@ -277,33 +294,42 @@ def incremental_kpi_refresh(
     """Rerun the daily booking KPI as late bookings arrive.
 
     Landing bookings are consumed in arrival (``loaded_at``) batches.  Each
-    batch is validated and inserted into the stored booking fact if its key
-    is new; the (day, station) pairs of its valid rows are recomputed
-    from the stored fact and upserted into the KPI table, rewriting only
-    those days.  A marker per finished batch lets a rerun skip it; a batch
-    interrupted half-way is replayed, and its insert-if-absent and
-    recomputation make the replay harmless.  The final table equals a full
-    recomputation.
+    batch is validated and merged into the stored booking fact, which keeps
+    the copy of each key that arrived first; the (day, station) pairs of its
+    valid rows are recomputed from the stored fact and upserted into the KPI
+    table, rewriting only those days.  A marker with the batch's number of
+    rows lets a rerun skip it, unless more have arrived since; a batch
+    interrupted half-way is replayed, which changes nothing that was done.
+    The final table equals a full recomputation.
     """
     out = out or new_run_dir(spark, "incremental_kpi")
     t = Landing(spark, root)
     raw = t.raw("unit_bookings")
     stations, work_orders = t.raw("stations"), t.raw("work_orders")
     fact, kpi = f"{out}/bookings", f"{out}/quality_kpi"
-    for b in _loaded_batches(raw, batch_days):
-        marker = f"{out}/_done/batch={b}"
+    for b, n_rows in _loaded_batches(raw, batch_days):
+        marker = f"{out}/_done/batch={b}/rows={n_rows}"
         if path_exists(spark, marker):
             continue
         # Literal bounds, so that Parquet skips what arrived at other times.
         since, until = (F.timestamp_micros(F.lit(n * batch_days * MICROS_PER_DAY)) for n in (b, b + 1))
         part = raw.where((F.col("loaded_at") >= since) & (F.col("loaded_at") < until))
-        valid = materialize(ingest.load_unit_bookings(part, stations, work_orders))
-        new = store_bookings(spark, valid, fact)
+        loaded = ingest.load_unit_bookings(part, stations, work_orders, arrival=True)
+        valid = materialize(loaded.withColumn("booking_day", utc_day("date_of_booking")))
         # From all valid rows, not only the inserted: a replay after a stop inserts none.
-        touched = valid.select(utc_day("date_of_booking").alias("booking_day"), "station_id").distinct()
-        affected = stored_rows(spark, fact, new).join(touched, ["booking_day", "station_id"], "left_semi").drop("booking_day")
+        touched = valid.select("booking_day", "station_id")
+        store_bookings(spark, valid, fact)
+        if not valid.isEmpty():
+            replaced = replace_later_copies(spark, valid, fact, f"{out}/_replaced/batch={b}/rows={n_rows}")
+            touched = touched.unionByName(replaced)
+        affected = stored_rows(spark, fact, valid).join(touched.distinct(), ["booking_day", "station_id"], "left_semi")
         upsert(
-            spark, quality.quality_kpi_daily(affected, stations), kpi, DAY_STATION, ["production_day"], check_keys=False
+            spark,
+            quality.quality_kpi_daily(affected.drop("booking_day", "loaded_at"), stations),
+            kpi,
+            DAY_STATION,
+            ["production_day"],
+            check_keys=False,
         )
         spark.createDataFrame([(int(b),)], "batch long").write.mode("overwrite").parquet(marker)
     return spark.read.parquet(kpi).select(

@@ -10,6 +10,7 @@ from oeeforge.sources.writers import (
     new_run_dir,
     path_exists,
     reject_duplicate_keys,
+    replacing_partitions,
     snapshot,
     stored_rows,
     upsert,
@@ -31,6 +32,7 @@ __all__ = [
     "read_table",
     "read_tables",
     "reject_duplicate_keys",
+    "replacing_partitions",
     "snapshot",
     "stored_rows",
     "upsert",

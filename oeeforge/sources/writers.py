@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,6 +99,19 @@ def stored_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
+@contextmanager
+def replacing_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within this block an overwrite replaces only the partitions that it
+    has rows for."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -> None:
     if partition_by:
         # Few files for each partition; adaptive execution splits large ones.
@@ -189,12 +204,8 @@ def upsert(
         existing = existing.join(touched.distinct(), partition_by, "left_semi")
     merged = materialize(_anti(existing, drop_keys, keys).unionByName(batch))
     if partition_by:
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
+        with replacing_partitions(spark):
             _write(merged, path, "overwrite", partition_by)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     else:
         _write(merged, path, "overwrite", None)
     if partition_by and len(partition_by) == 1 and replace_keys is not None:
@@ -221,21 +232,21 @@ def _day_digests(df: DataFrame, day_col: str) -> DataFrame:
     )
 
 
-def write_time_partitioned(df: DataFrame, path: str, day_col: str = "start_day") -> None:
+def write_time_partitioned(df: DataFrame, path: str, day_col: str = "start_day", whole: bool = False) -> None:
     """Lay facts out by day so that day-range reads prune to matching
     folders.  Of the days in ``df`` only those whose rows differ from the
-    stored ones are written; stored days that ``df`` lacks stay."""
+    stored ones are written.  Stored days that ``df`` lacks stay, unless it is
+    the ``whole`` table: they then become empty."""
     spark = df.sparkSession
     if path_exists(spark, path):
         df = materialize(df)
-        new, old = _day_digests(df, day_col), _day_digests(stored_rows(spark, path, df), day_col)
+        new, old = _day_digests(df, day_col), materialize(_day_digests(stored_rows(spark, path, df), day_col))
+        gone = old.select(day_col).join(new.select(day_col), day_col, "left_anti").dropna()
+        for (day,) in gone.collect() if whole else []:  # one row for each day, at most
+            _write(df.drop(day_col).limit(0), f"{path}/{day_col}={day}", "overwrite", None)
         df = df.join(_anti(new, old, new.columns).select(day_col), day_col, "left_semi")
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with replacing_partitions(spark):
         _write(df, path, "overwrite", [day_col])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
 def snapshot(df: DataFrame, path: str) -> DataFrame:

@@ -69,3 +69,18 @@ def test_a_side_without_rows_has_no_counts(spark):
     booked = bookings(spark, [(1, "Scrap ", "2026-02-01 05:10:00"), (2, "pass", "2026-02-01 05:30:00")])
     got = {tuple(r)[1:] for r in machine_time.reconcile_output_counts(counted, booked).collect()}
     assert got == {(1, 10, 1, 9, 2, 1, 1), (2, None, 1, None, None, 0, None), (3, 5, None, None, 0, None, None)}
+
+
+def test_a_state_that_never_ends(spark):
+    states = closed(spark, [
+        (1, 10, "2026-02-01 00:00:00", "9999-12-31 23:59:59"), (1, 17, "2026-02-01 05:00:00", "2026-02-01 06:00:00"),
+    ])
+    booked = bookings(spark, [
+        (1, "fail", "2026-02-01 05:10:00"), (1, "pass", "2026-02-01 07:00:00"), (1, "pass", "2026-06-01 07:00:00"),
+    ]).withColumnRenamed("id", "booking_id")
+    got = {tuple(r)[:3] for r in machine_time.defects_by_machine_state(states, booked).collect()}
+    assert got == {(1, 17, 1), (1, 10, 2)}
+    covered = machine_time.state_coverage_daily(states)
+    assert [tuple(r)[2:] for r in covered.where("production_day < '2026-02-03'").orderBy("production_day").collect()] == [
+        (2, 90000.0, 86400.0, 3600.0, 0.0), (1, 86400.0, 86400.0, 0.0, 0.0)]
+    assert covered.where("gap_seconds > 0").count() == 1  # the last day

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oeeforge import streaming
 from oeeforge.operators import anomaly, ingest, losses, oee
 from oeeforge.plans import jobs, reports
-from oeeforge.sources import insert_if_absent, stored_rows, upsert, write_time_partitioned
+from oeeforge.sources import LANDING_TABLES, insert_if_absent, stored_rows, upsert, write_time_partitioned
 
 
 def test_refresh_stopped_between_its_writes_loses_no_day(spark, data_dir, tmp_path, monkeypatch):
@@ -51,21 +51,66 @@ def test_scrap_alert_uses_the_whole_factor(spark):
     assert flags == {1.2: "SCRAP_ALERT" if 1.34 > 1.2 * 3.34 / 3 else "NORMAL", 1.25: "NORMAL"}
 
 
-def test_each_recommendation_rule(spark):
-    cases = [
-        ("Critical", "Waiting", None, "Planning, today"), ("High", "Waiting", None, "Planning, this week"),
-        ("Low", "Rate Deviation & Others", None, "Process"), ("Low", "Breakdown", None, "Maintenance"),
-        ("Low", "Part Shortage", None, "Logistics"), ("High", None, "Solder Fillet", "Soldering"),
-        ("Low", None, "Bridging", "Paste"), ("Low", None, "Upside Down", "Placement"), ("Low", "Setup", None, "Setters"),
-        ("Low", "Cleaning", None, "Operators"), ("Low", "Meeting", None, "Nobody"), ("Medium", "Waiting", "Solder Fillet", "Shift lead"),
+def test_recommended_actions(spark):
+    cases = [  # level, top stop and its hours, top failure group and its count
+        ("Critical", "Breakdown", 12.34, "Bridging", 100, "Within 1 day: maintenance to reduce Breakdown (12.3 h lost)"),
+        ("High", "Breakdown", 9.9, "Bridging", 100, "Within 7 days: quality engineering to reduce Bridging (10.0 h lost)"),
+        ("Medium", "Setup", 10.0, "Bridging", 100, "Within 30 days: planning to reduce Setup (10.0 h lost)"),
+        ("High", "Waiting", 3.0, None, None, "Within 7 days: process engineering to reduce Waiting (3.0 h lost)"),
+        ("High", None, None, "Bridging", 5, "Within 7 days: quality engineering to reduce Bridging (0.5 h lost)"),
+        ("Low", "Breakdown", 99.0, None, None, "Keep watching"),
+        ("Critical", None, None, None, None, "Keep watching"),
+        (None, "Breakdown", 1.0, None, None, "Keep watching"),
     ]
     rows = spark.createDataFrame(
-        [(i, lvl, stop, 12.5, group, 7.25) for i, (lvl, stop, group, _) in enumerate(cases)],
-        "station_id long, criticality_level string, top_loss_type string, top_loss_pct double, top_failure_group string, top_failure_pct double",
+        [(i, *c[:-1]) for i, c in enumerate(cases)],
+        "station_id long, criticality_level string, top_loss_type string, top_loss_hours double, "
+        "top_failure_group string, top_failure_count long",
     )
     texts = [r["recommended_action"] for r in losses.recommend_action(rows).orderBy("station_id").collect()]
-    assert all(t.startswith(start) for t, (*_, start) in zip(texts, cases)), texts
-    assert "12.50 % of stop time (level Critical)" in texts[0] and "7.25 % of faulty units" in texts[5]
+    assert texts == [c[-1] for c in cases]
+
+
+def test_late_arrivals_of_an_open_batch_are_read(spark, data_dir, tmp_path):
+    whole, part, out = f"{data_dir}/sf0.001", str(tmp_path / "landing"), str(tmp_path / "out")
+    raw = spark.read.parquet(f"{whole}/unit_bookings.parquet")
+    times = sorted(r[0] for r in raw.select("loaded_at").collect())
+    middle = times[len(times) // 2]
+    for table in ("stations", "work_orders"):
+        spark.read.parquet(f"{whole}/{table}.parquet").write.parquet(f"{part}/{table}.parquet")
+    raw.where((F.col("loaded_at") < middle) | ((F.col("loaded_at") == middle) & (F.col("id") % 2 == 0))).write.parquet(
+        f"{part}/unit_bookings.parquet"
+    )
+    jobs.incremental_kpi_refresh(spark, part, out, batch_days=30)
+    full = sorted(map(tuple, reports.quality_kpi_daily(spark, whole).select("production_day", "station_id", "total_bookings").collect()))
+    got = jobs.incremental_kpi_refresh(spark, whole, out, batch_days=30).select("production_day", "station_id", "total_bookings")
+    assert sorted(map(tuple, got.collect())) == full
+
+
+def test_the_mart_closes_intervals_that_an_earlier_load_left_open(spark, data_dir, tmp_path):
+    whole, part, out = f"{data_dir}/sf0.001", str(tmp_path / "landing"), str(tmp_path / "out")
+    for table in LANDING_TABLES:
+        rows = spark.read.parquet(f"{whole}/{table}.parquet")
+        if table == "condition_events":
+            rows = rows.where("loaded_at < '2026-02-10'")
+        rows.coalesce(1).write.parquet(f"{part}/{table}.parquet")
+    jobs.mart_refresh(spark, part, out)
+    jobs.mart_refresh(spark, whole, out)
+    want = reports.ingest_condition_events(spark, whole)
+    got = spark.read.parquet(f"{out}/machine_condition_data").select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_streams_without_a_valid_event_give_no_rows(spark, data_dir, tmp_path):
+    whole, root = f"{data_dir}/sf0.001", str(tmp_path / "landing")
+    for table in ("condition_events", "unit_bookings", "stations", "work_orders", "machine_conditions"):
+        rows = spark.read.parquet(f"{whole}/{table}.parquet")
+        rows = rows.withColumn("date_from", F.lit("NULL")) if table == "condition_events" else rows
+        rows.coalesce(1).write.parquet(f"{root}/{table}.parquet")
+    events = streaming.stream_condition_events(spark, root, str(tmp_path / "a"))
+    daily = streaming.stream_oee_daily(spark, root, str(tmp_path / "b"))
+    assert events.isEmpty() and events.columns == reports.ingest_condition_events(spark, root).columns
+    assert daily.isEmpty() and daily.columns == reports.oee_daily_split(spark, root).columns
 
 
 def test_mixed_pareto_by_hand(spark):
@@ -133,3 +178,5 @@ def test_only_changed_days_are_written_again(spark, tmp_path):
     assert len(files & set((tmp_path / "t").glob("*/*.parquet"))) == len(files) - 1 == 2
     got = {r["k"]: r["v"] for r in stored_rows(spark, path, rows).collect()}
     assert got == {i: 7 if i == 5 else i % 2 for i in range(12)}
+    write_time_partitioned(changed, path, whole=True)
+    assert {r["k"] for r in stored_rows(spark, path, rows).collect()} == set(range(8))
