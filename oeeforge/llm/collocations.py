@@ -30,14 +30,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from oeeforge.llm.bitmaps import bitmap_of, has
 from oeeforge.llm.storage import written
 from oeeforge.llm.text import gram_hashes, stretch_hashes
 
 LONGEST = 4
 #: Score of a phrase whose parts occur nowhere else.
 FULL = 1_000_000
-#: Bits of a phrase bitmap (8 MB).
-BITS = 1 << 26
 #: Characters of text that are hashed at once.
 CHUNK = 1_000_000
 
@@ -84,11 +83,6 @@ class _Words:
         return pa.StringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(letters)), n
 
 
-def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes % np.uint64(BITS)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
 def _count(docs: DataFrame, choose, *bitmaps: np.ndarray) -> DataFrame:
     """(lang, phrase, size, a) of the phrases that ``choose(words, *bitmaps)``
     yields as (size, places)."""
@@ -128,7 +122,7 @@ def _all_words(words: _Words):
 
 
 def _pairs(words: _Words, frequent: np.ndarray):
-    known = _has(frequent, words.words)
+    known = has(frequent, words.words)
     yield 2, np.flatnonzero(words.whole(2) & known[:-1] & known[1:])
 
 
@@ -136,7 +130,7 @@ def _longer(words: _Words, frequent: np.ndarray, opens: np.ndarray, closes: np.n
     """Phrases of frequent pairs, the first of which may begin, or the last
     of which may end, a phrase that scores."""
     pairs = words.grams(2)
-    known, first, last = (_has(bits, pairs) for bits in (frequent, opens, closes))
+    known, first, last = (has(bits, pairs) for bits in (frequent, opens, closes))
     for size in range(3, LONGEST + 1):
         n = max(0, len(pairs) - size + 2)
         fits = words.whole(size) & (first[:n] | last[size - 2 :])
@@ -146,25 +140,13 @@ def _longer(words: _Words, frequent: np.ndarray, opens: np.ndarray, closes: np.n
 
 
 @F.pandas_udf(LongType())
-def _bit(lang: pd.Series, phrase: pd.Series) -> pd.Series:
-    """A phrase's place in a bitmap."""
-    out = np.zeros(len(lang), np.int64)
+def _hash(lang: pd.Series, phrase: pd.Series) -> pd.Series:
+    """A phrase's hash, as in its texts."""
+    out = np.zeros(len(lang), np.uint64)
     for i, (of, text) in enumerate(zip(lang, phrase)):
         words = _Words([text], of)
-        out[i] = int(words.grams(len(words.words))[0] % np.uint64(BITS))
-    return pd.Series(out)
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of ``phrases``, whose column ``bit`` has their places."""
-    place = F.col("bit") + 1  # Spark's bitmaps count from 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("n")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    out = np.zeros(BITS // 8, np.uint8)
-    for n, bits in parts.collect():  # at most BITS / 32,768 rows of 4 KB
-        out[(n - 1) * len(bits) : n * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
+        out[i] = words.grams(len(words.words))[0]
+    return pd.Series(out.view(np.int64))
 
 
 def _wide(c: str | Column) -> Column:
@@ -235,10 +217,10 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 30, absorbed: in
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
     words = written(_count(docs, _all_words), "words")
     total = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    common = written(words.where(F.col("a") >= least).withColumn("bit", _bit("lang", "phrase")), "words")
-    pairs = _count(docs, _pairs, _bitmap(common)).where(F.col("a") >= least)
-    pairs = written(_scored(pairs, common).withColumn("bit", _bit("lang", "phrase")), "pairs")
-    frequent = _bitmap(pairs)
+    common = written(words.where(F.col("a") >= least).withColumn("hash", _hash("lang", "phrase")), "words")
+    pairs = _count(docs, _pairs, bitmap_of(common, "hash")).where(F.col("a") >= least)
+    pairs = written(_scored(pairs, common).withColumn("hash", _hash("lang", "phrase")), "pairs")
+    frequent = bitmap_of(pairs, "hash")
     done, left, rank = [], pairs.select("lang").distinct(), 2 * top
     while True:
         levels = written(_levels(pairs.join(left, "lang", "left_semi"), rank), "levels")
@@ -250,7 +232,7 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 30, absorbed: in
             # An extension has at most a occurrences, and so has its other part at least as many as itself.
             return _wide("a") * (F.lit(2 * FULL).cast("decimal(10,0)") - _wide("level")) >= _wide("level") * _wide(side)
 
-        bits = [_bitmap(here.where(may_score(side))) for side in ("l", "r")]
+        bits = [bitmap_of(here.where(may_score(side)), "hash") for side in ("l", "r")]
         scanned = docs.join(F.broadcast(levels.select("lang")), "lang", "left_semi")
         longer = written(_count(scanned, _longer, frequent, *bits).where(F.col("a") >= least), "phrases")
         parts = common.select("lang", "phrase", "a").unionByName(pairs.select("lang", "phrase", "a"))

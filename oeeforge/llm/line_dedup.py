@@ -4,16 +4,21 @@ Every ``gram`` consecutive words form a line that is hashed, wherever the
 text breaks its own lines: passages are often pasted into the middle of a
 line or wrapped anew.  Of each window of line hashes the smallest is kept
 as a fingerprint (winnowing), so any passage of ``min_words`` words holds
-at least one.  Around fingerprints that occur again, every passage of
-``min_words`` words is hashed and joined with its first occurrence (smallest
-document id, then position).  Words of passages that occurred before are
-deleted; earlier text that has only a part of a passage does not hide a
+one.  The stretch of text around a fingerprint, as far as the passages that
+it stands for reach to both sides, is one row.
+
+Where stretches around a repeated fingerprint are equal, all of their text
+but the first copy's is repeated.  Where they differ, the match ends within
+them, and one copy of each is extended both ways passage by passage: words of
+passages that occurred before (in a smaller document id, or further up) are
+deleted.  Earlier text that has only a part of a passage does not hide a
 later text that has all of it.
 
-Only fingerprints and passages around repeated ones are shuffled on hashes.
-A passage that a third of all documents share is reduced to its first
-occurrence by partial aggregates, and the joins back to it can be split by
-adaptive execution.
+Fingerprints and places to look at travel to the texts as bitmaps of a fixed
+size, so the texts themselves are shuffled once, for the deletion.  A passage
+that a third of all documents share is reduced to its first occurrence by
+partial aggregates, and the joins back to it can be split by adaptive
+execution.
 """
 
 from __future__ import annotations
@@ -24,9 +29,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from oeeforge.llm.bitmaps import bitmap_of, has
 from oeeforge.llm.storage import written
-from oeeforge.llm.text import gram_hashes, spaced_words, stretch_hashes
+from oeeforge.llm.text import gram_hashes, mix, spaced_words, stretch_hashes
 
 DELETED = "array<struct<start:int,stop:int>>"
 
@@ -61,68 +68,89 @@ def winnow(lines: np.ndarray, window: int) -> np.ndarray:
     return chosen[first | np.append(first[1:], True)]
 
 
-def _fingerprints(gram: int, window: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids, places, hashes = [], [], []
-            for doc, text in zip(batch["doc"].to_numpy(), batch["text"]):
-                words = spaced_words(text.encode("utf-8", "replace"))[0]
-                lines = gram_hashes(words, gram)
-                at = winnow(lines, window)
-                ids.append(np.full(len(at), doc))
-                places.append(at)
-                hashes.append(lines[at])
-            if ids:
-                yield pd.DataFrame(
-                    {
-                        "hash": np.concatenate(hashes).view(np.int64),
-                        "doc": np.concatenate(ids),
-                        "at": np.concatenate(places).astype(np.int32),
-                    }
-                )
-
-    return run
-
-
-def _passages(gram: int, window: int):
-    """Hash and place of every passage whose fingerprint is a repeated one."""
+def _place_key(doc: np.ndarray, at: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    """Hash of a stretch's place and text."""
+    place = mix(doc.astype(np.int64).view(np.uint64)) + mix(at.astype(np.uint64) + np.uint64(1))
+    return (mix(place) + stretch.astype(np.int64).view(np.uint64)).view(np.int64)
+
+
+@F.pandas_udf(LongType())
+def _place_keys(doc: pd.Series, at: pd.Series, stretch: pd.Series) -> pd.Series:
+    return pd.Series(_place_key(doc.to_numpy(), at.to_numpy(), stretch.to_numpy()))
+
+
+class _Lines:
+    """A text's words and the fingerprint of each of its passages."""
+
+    def __init__(self, text: str, gram: int, window: int):
+        self.words = spaced_words(text.encode("utf-8", "replace"))[0]
+        self.lines = gram_hashes(self.words, gram)
+        self.length = gram + window - 1
+        self.lows = _sliding(self.lines, window, np.minimum) if len(self.lines) >= window else np.zeros(0, np.uint64)
+
+    def stretches(self, among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first passage, number of passages, hash) of each row of passages
+        with one fingerprint that is in the bitmap ``among``."""
+        first = np.flatnonzero(np.append(True, self.lows[1:] != self.lows[:-1])) if len(self.lows) else np.zeros(0, int)
+        size = np.diff(np.append(first, len(self.lows)))
+        known = has(among, self.lows[first])
+        first, size = first[known], size[known]
+        return first, size, stretch_hashes(self.words, first, first + size + self.length - 1).view(np.int64)
+
+    def passages(self, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, hash) of the passages in these rows."""
+        at = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+        return at, stretch_hashes(self.words, at, at + self.length).view(np.int64)
+
+
+def _each_text(texts: DataFrame, gram: int, window: int, look, schema: str, *bitmaps: np.ndarray) -> DataFrame:
+    """The rows that ``look(lines, *bitmaps, doc)`` finds in each text, as
+    arrays in the order of ``schema``."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmaps)
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, places, hashes = [], [], []
-            for doc, text, repeated in zip(batch["doc"].to_numpy(), batch["text"], batch["hashes"]):
-                words = spaced_words(text.encode("utf-8", "replace"))[0]
-                lines = gram_hashes(words, gram)
-                if len(lines) < window:
-                    continue  # another text with the same id has the fingerprints
-                at = np.flatnonzero(np.isin(_sliding(lines, window, np.minimum).view(np.int64), repeated))
-                ids.append(np.full(len(at), doc))
-                places.append(at)
-                hashes.append(stretch_hashes(words, at, at + gram + window - 1))
-            if ids:
-                yield pd.DataFrame(
-                    {
-                        "hash": np.concatenate(hashes).view(np.int64),
-                        "doc": np.concatenate(ids),
-                        "at": np.concatenate(places).astype(np.int32),
-                    }
-                )
-
-    return run
-
-
-def _cut(text: str, places: np.ndarray, hashes: np.ndarray, min_words: int) -> tuple[str, list[tuple[int, int]], int]:
-    """The text without its repeated passages, their places in code points,
-    and the number of words deleted."""
+            found = [
+                look(_Lines(text, gram, window), *shared.value, doc) for doc, text in zip(batch["doc"].to_numpy(), batch["text"])
+            ]
+            if found:
+                yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*found))})
+
+    return texts.mapInPandas(run, schema)
+
+
+def _stretches(text: _Lines, repeated: np.ndarray, doc: int) -> tuple:
+    first, size, stretch = text.stretches(repeated)
+    again = np.zeros(len(first), bool)
+    if len(first):
+        _, which, n = np.unique(text.passages(first, size)[1], return_inverse=True, return_counts=True)
+        if n.max() > 1:  # the text repeats itself, maybe within one stretch
+            again = np.logical_or.reduceat(n[which] > 1, np.cumsum(size) - size)
+    return text.lows[first].view(np.int64), stretch, size, np.full(len(first), doc), first, again
+
+
+def _unsettled(text: _Lines, prints: np.ndarray, places: np.ndarray, doc: int) -> tuple:
+    first, size, stretch = text.stretches(prints)
+    here = has(places, _place_key(np.full(len(first), doc), first, stretch))
+    at, passage = text.passages(first[here], size[here])
+    return passage, np.full(len(at), doc), at
+
+
+def _cut(text: str, places, sizes, hashes, min_words: int) -> tuple[str, list[tuple[int, int]], int]:
+    """The text without its repeated passages, ``sizes`` of them in a row at
+    each of the ``places``; where they were, in code points; and the number of
+    words deleted."""
     data = text.encode("utf-8", "replace")
     words, starts, stops = spaced_words(data)
-    fits = places + min_words <= len(words)
-    places, hashes = places[fits], hashes[fits]
+    ends = places + sizes + min_words - 1
+    fits = ends <= len(words)
+    places, ends, hashes = places[fits], ends[fits], hashes[fits]
     # Others were found in another text with the same id.
-    places = places[stretch_hashes(words, places, places + min_words).view(np.int64) == hashes]
+    same = stretch_hashes(words, places, ends).view(np.int64) == hashes
     repeated = np.zeros(len(words) + 1, np.int64)
-    np.add.at(repeated, places, 1)
-    np.add.at(repeated, places + min_words, -1)
+    np.add.at(repeated, places[same], 1)
+    np.add.at(repeated, ends[same], -1)
     inside = np.diff(np.cumsum(repeated) > 0, prepend=False, append=False)
     edges = np.flatnonzero(inside).reshape(-1, 2)
     kept, spans, at, chars = [], [], 0, 0
@@ -154,36 +182,48 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     window = min_words - gram + 1
     slim = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     texts = slim.where(F.col("doc").isNotNull() & F.col("text").isNotNull())
-    prints = written(
-        texts.where(F.length("text") >= 2 * min_words - 1).mapInPandas(
-            _fingerprints(gram, window), "hash long, doc long, at int"
+    texts = texts.where(F.length("text") >= 2 * min_words - 1)
+    prints = _each_text(texts, gram, window, lambda text, doc: (text.lines[winnow(text.lines, window)].view(np.int64),), "print long")
+    repeated = bitmap_of(prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1"), "print")
+    stretches = written(
+        _each_text(
+            texts, gram, window, _stretches, "print long, hash long, size int, doc long, at int, again boolean", repeated
         ),
-        "fingerprints",
+        "stretches",
     )
-    again = prints.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    asked = prints.join(again, "hash").groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
-    passages = written(
-        texts.join(asked, "doc").mapInPandas(_passages(gram, window), "hash long, doc long, at int"), "passages"
+    place, key = F.struct("doc", "at"), ["print", "hash", "size"]
+    equal = written(
+        stretches.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("again").alias("again")),
+        "stretches",
     )
-    firsts = (
-        passages.groupBy("hash")
-        .agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("hash", F.col("first.doc").alias("of"), F.col("first.at").alias("of_at"))
+    differing = equal.groupBy("print").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again")
+    passages = written(
+        _each_text(
+            texts, gram, window, _unsettled, "hash long, doc long, at int",
+            bitmap_of(differing, "print"), bitmap_of(equal, _place_keys("first.doc", "first.at", "hash")),
+        ),
+        "passages",
     )
+    firsts = passages.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    later = [
+        found.join(first.where("n > 1").select(*on, "first"), on)
+        .where(F.struct("doc", "at") != F.col("first"))
+        .select("doc", "at", size.alias("size"), "hash")
+        for found, first, on, size in (
+            (stretches, equal, key, F.col("size")), (passages, firsts, ["hash"], F.lit(1)),
+        )
+    ]
     runs = (
-        passages.join(firsts, "hash")
-        .where("doc != of or at != of_at")
+        later[0]
+        .unionByName(later[1])
         .groupBy(F.col("doc").alias("_repeat_of"))
-        .agg(F.collect_list(F.struct("at", "hash")).alias("_repeats"))
-        .select("_repeat_of", F.struct(F.col("_repeats.at").alias("at"), F.col("_repeats.hash").alias("hash")).alias("_repeats"))
+        .agg(F.collect_list(F.struct("at", "size", "hash")).alias("_repeats"))
+        .select("_repeat_of", F.struct(*[F.col(f"_repeats.{c}").alias(c) for c in ("at", "size", "hash")]).alias("_repeats"))
     )
 
     @F.pandas_udf(f"text string, deleted {DELETED}, n_deleted int")
-    def cut(text: pd.Series, places: pd.Series, hashes: pd.Series) -> pd.DataFrame:
-        rows = [
-            (None, [], 0) if t is None else _cut(t, p, h, min_words) for t, p, h in zip(text, places, hashes)
-        ]
+    def cut(text: pd.Series, *repeats: pd.Series) -> pd.DataFrame:
+        rows = [(None, [], 0) if t is None else _cut(t, *r, min_words) for t, *r in zip(text, *repeats)]
         return pd.DataFrame(
             {
                 "text": [r[0] for r in rows],
@@ -195,7 +235,8 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     found = F.col("_repeats").isNotNull()
     joined = docs.drop("n_deleted", "deleted").join(runs, F.col("doc_id") == F.col("_repeat_of"), "left")
     columns = [c for c in joined.columns if c not in ("_repeat_of", "_repeats")]
-    joined = joined.withColumn("_cut", cut(F.when(found, F.col("text")), F.col("_repeats.at"), F.col("_repeats.hash")))
+    repeats = [F.col(f"_repeats.{c}") for c in ("at", "size", "hash")]
+    joined = joined.withColumn("_cut", cut(F.when(found, F.col("text")), *repeats))
     return joined.select(
         *[F.when(found, F.col("_cut.text")).otherwise(F.col("text")).alias("text") if c == "text" else c for c in columns],
         F.col("_cut.n_deleted").alias("n_deleted"),
