@@ -6,8 +6,11 @@ the more members it has, so callers use it to leave out work, never to decide.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits of a bitmap (8 MB).
@@ -20,6 +23,17 @@ def has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def among(bits: np.ndarray) -> Callable[[str], Column]:
+    """A function on columns of hashes: which are in the bitmap."""
+    shared = SparkSession.active().sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def found(hashes: pd.Series) -> pd.Series:
+        return pd.Series(has(shared.value, hashes.to_numpy()))
+
+    return found
+
+
 def bitmap_of(rows: DataFrame, hash: Column | str) -> np.ndarray:
     """The bitmap of all values of ``hash``, a long column without nulls."""
     # BITS divides 2**64, so signed and unsigned hashes have the same remainder.

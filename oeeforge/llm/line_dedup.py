@@ -31,9 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from oeeforge.llm.bitmaps import bitmap_of, has
+from oeeforge.llm.bitmaps import among, bitmap_of, has
 from oeeforge.llm.storage import written
-from oeeforge.llm.text import gram_hashes, mix, spaced_words, stretch_hashes
+from oeeforge.llm.text import hashes_between, mix, prefix_sums, spaced_words, stretch_hashes
 
 DELETED = "array<struct<start:int,stop:int>>"
 
@@ -83,8 +83,10 @@ class _Lines:
     """A text's words and the fingerprint of each of its passages."""
 
     def __init__(self, text: str, gram: int, window: int):
-        self.words = spaced_words(text.encode("utf-8", "replace"))[0]
-        self.lines = gram_hashes(self.words, gram)
+        words = spaced_words(text.encode("utf-8", "replace"))[0]
+        self.sums = prefix_sums(words)
+        starts = np.arange(max(0, len(words) - gram + 1))
+        self.lines = hashes_between(self.sums, starts, starts + gram)
         self.length = gram + window - 1
         self.lows = _sliding(self.lines, window, np.minimum) if len(self.lines) >= window else np.zeros(0, np.uint64)
 
@@ -95,25 +97,32 @@ class _Lines:
         size = np.diff(np.append(first, len(self.lows)))
         known = has(among, self.lows[first])
         first, size = first[known], size[known]
-        return first, size, stretch_hashes(self.words, first, first + size + self.length - 1).view(np.int64)
+        return first, size, hashes_between(self.sums, first, first + size + self.length - 1).view(np.int64)
 
-    def passages(self, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place, hash) of the passages in these rows."""
-        at = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
-        return at, stretch_hashes(self.words, at, at + self.length).view(np.int64)
+    def hashes(self, at: np.ndarray) -> np.ndarray:
+        """Hashes of the passages that start at the words ``at``."""
+        return hashes_between(self.sums, at, at + self.length).view(np.int64)
 
 
-def _each_text(texts: DataFrame, gram: int, window: int, look, schema: str, *bitmaps: np.ndarray) -> DataFrame:
+def _places(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places in rows of ``size`` places from each ``first``."""
+    return np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+
+
+def _each_text(
+    texts: DataFrame, gram: int, window: int, look, schema: str, *bitmaps: np.ndarray, docs: np.ndarray | None = None
+) -> DataFrame:
     """The rows that ``look(lines, *bitmaps, doc)`` finds in each text, as
-    arrays in the order of ``schema``."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmaps)
+    arrays in the order of ``schema``.  The bitmap ``docs`` may tell which
+    texts have any."""
+    shared = texts.sparkSession.sparkContext.broadcast((docs, bitmaps))
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        docs, bitmaps = shared.value
         for batch in batches:
-            found = [
-                look(_Lines(text, gram, window), *shared.value, doc) for doc, text in zip(batch["doc"].to_numpy(), batch["text"])
-            ]
+            batch = batch if docs is None else batch[has(docs, batch["doc"].to_numpy())]
+            found = [look(_Lines(text, gram, window), *bitmaps, doc) for doc, text in zip(batch["doc"].to_numpy(), batch["text"])]
             if found:
                 yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*found))})
 
@@ -123,18 +132,19 @@ def _each_text(texts: DataFrame, gram: int, window: int, look, schema: str, *bit
 def _stretches(text: _Lines, repeated: np.ndarray, doc: int) -> tuple:
     first, size, stretch = text.stretches(repeated)
     again = np.zeros(len(first), bool)
-    if len(first):
-        _, which, n = np.unique(text.passages(first, size)[1], return_inverse=True, return_counts=True)
-        if n.max() > 1:  # the text repeats itself, maybe within one stretch
-            again = np.logical_or.reduceat(n[which] > 1, np.cumsum(size) - size)
+    at = _places(first, size)
+    lines = np.sort(text.lines[at])
+    if (lines[1:] == lines[:-1]).any():  # the text may repeat itself, even within one stretch
+        _, which, n = np.unique(text.hashes(at), return_inverse=True, return_counts=True)
+        again = np.logical_or.reduceat(n[which] > 1, np.cumsum(size) - size)
     return text.lows[first].view(np.int64), stretch, size, np.full(len(first), doc), first, again
 
 
 def _unsettled(text: _Lines, prints: np.ndarray, places: np.ndarray, doc: int) -> tuple:
     first, size, stretch = text.stretches(prints)
     here = has(places, _place_key(np.full(len(first), doc), first, stretch))
-    at, passage = text.passages(first[here], size[here])
-    return passage, np.full(len(at), doc), at
+    at = _places(first[here], size[here])
+    return text.hashes(at), np.full(len(at), doc), at
 
 
 def _cut(text: str, places, sizes, hashes, min_words: int) -> tuple[str, list[tuple[int, int]], int]:
@@ -197,10 +207,15 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         "stretches",
     )
     differing = equal.groupBy("print").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again")
+    differs = bitmap_of(differing, "print")
+    unsettled = written(
+        equal.where(among(differs)("print")).select("first.doc", _place_keys("first.doc", "first.at", "hash").alias("key")),
+        "unsettled",
+    )
     passages = written(
         _each_text(
             texts, gram, window, _unsettled, "hash long, doc long, at int",
-            bitmap_of(differing, "print"), bitmap_of(equal, _place_keys("first.doc", "first.at", "hash")),
+            differs, bitmap_of(unsettled, "key"), docs=bitmap_of(unsettled, "doc"),
         ),
         "passages",
     )

@@ -36,13 +36,22 @@ def _powers_to(n: int) -> np.ndarray:
     return _powers
 
 
-def stretch_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:stop]`` for every pair of positions."""
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """What :func:`hashes_between` needs to know of a sequence."""
     n = len(values)
-    powers = _powers_to(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(np.multiply(values, powers[0, :n], dtype=np.uint64), out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * powers[1, starts])
+    np.cumsum(np.multiply(values, _powers_to(n + 1)[0, :n], dtype=np.uint64), out=sums[1:])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of the values from start to before stop, for every pair."""
+    return mix((sums[stops] - sums[starts]) * _powers_to(len(sums))[1, starts])
+
+
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of ``values[start:stop]`` for every pair of positions."""
+    return hashes_between(prefix_sums(values), starts, stops)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:

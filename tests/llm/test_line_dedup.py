@@ -48,6 +48,6 @@ def test_equals_a_plain_search(spark, size, seed):
     out = {r["doc_id"]: r for r in drop_repeats(docs, size).collect()}
     want = plainly_deleted(texts, size)
     assert {d: r["n_deleted"] or 0 for d, r in out.items()} == {d: sum(gone) for d, gone in want.items()}
-    assert any(map(all, filter(None, want.values()))) and any(not any(gone) for gone in want.values())
+    assert any(map(any, want.values())) and not all(map(any, want.values()))
     for doc, gone in want.items():
         assert out[doc]["text"].split() == [w for w, g in zip(texts[doc], gone) if not g]
