@@ -5,9 +5,10 @@ for text and lowered for links.  The node whose children's densities have
 the largest sum holds the article, or its largest part; parts beside it that
 are as dense as the way from the page's body to it belong to it too.  Elements that never belong to one
 (navigation, forms, scripts, adverts, comments of readers and the like) are
-left out before.  Class names only count as a sign of such parts while they
-mark less than half of the page's text: page builders and layouts use the same
-words for what holds the article.
+left out before, however long they are.  Only where class names mark all that
+a page says are those on most of its text ignored: page builders and layouts
+use the same words for what holds the article.  Pages that mark their articles
+as such keep all of them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql.types import StringType
 
 #: Elements that are no part of an article.
 OUTSIDE = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
-    "dialog menu".split()
+    "head script style noscript template nav footer aside button select textarea label legend output datalist iframe "
+    "object svg canvas dialog menu".split()
 )
 #: Words in a class, id or role that mark such parts.
 MARKS = frozenset(
@@ -34,10 +35,10 @@ MARKS = frozenset(
     "subscribe subscription share sharing social related recommended comment comments disqus respond replies widget "
     "complementary contentinfo search alert".split()
 )
-#: Those of readers' comments, which are often longer than the article.
-READERS = frozenset("comment comments disqus respond replies reply".split())
-#: Characters below which a marked text is a notice, if the page has any other text.
-SHORT = 200
+#: Characters of unmarked text, and their share of the page's, that may be left where class names mark the article.
+STRAY, STRAY_SHARE = 40, 0.02
+#: Open elements that the tree is deep, at most; deeper ones become siblings, as in browsers.
+DEEPEST = 512
 #: Words beside ``header`` that make it the article's own.
 OWN_HEADER = frozenset("article post entry story content page".split())
 #: Class names that only tell whether a page has such a part.
@@ -61,6 +62,7 @@ class _Page(HTMLParser):
         self.tags, self.parents, self.outside = ["html"], [-1], [False]
         self.marks: list[frozenset[str]] = [frozenset()]
         self.open = [0]
+        self.has_body = False
         self.pieces: list[tuple[int, str | None]] = []
 
     def _close_to(self, names: set[str], holders: set[str]) -> None:
@@ -73,13 +75,14 @@ class _Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in ("html", "body") and tag in self.tags[: 1 if tag == "html" else None]:
+        if tag == "html" or (tag == "body" and self.has_body):
             return
         if tag in BLOCKS:
             self._close_to({"p"}, _HOLDERS | {"article", "section", "div", "td", "th", "li", "blockquote"})
         if tag in ENDS:
             self._close_to(ENDS[tag], _HOLDERS)
         if tag == "body":
+            self.has_body = True
             del self.open[1:]
         above = self.open[-1]
         self.tags.append(tag)
@@ -92,7 +95,7 @@ class _Page(HTMLParser):
             self.pieces.append((len(self.tags) - 1, None))
         elif tag in VOID or tag in ("td", "th"):
             self.pieces.append((len(self.tags) - 1, " "))
-        if tag not in VOID:
+        if tag not in VOID and (len(self.open) < DEEPEST or tag in ("script", "style")):
             self.open.append(len(self.tags) - 1)
 
     def _is_outside(self, tag: str, attrs: dict) -> bool:
@@ -114,27 +117,32 @@ class _Page(HTMLParser):
         named = _ABOUT.sub(" ", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")))
         words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
         if tag == "article":
-            return words & {"comment", "comments", "reply"}
+            return words & {"comment", "comments", "reply", "related", "recommended", "ad", "sponsored", "promo"}
         if "header" in words and (words & OWN_HEADER or self._in_article()):
             words.discard("header")
-        return words & MARKS
+        return words & MARKS | ({"<form>"} if tag == "form" else set())
 
     def leave_out_marked(self) -> None:
-        """Put marked elements outside, but for marks on most of the text."""
-        total, marked = 0, Counter()
+        """Put marked elements outside.  A form that holds most of the page's
+        text wraps it and is no part of it, and where next to nothing else is
+        left, marks on most of the text say nothing."""
+        total, unmarked, marked = 0, 0, Counter()
         for i, piece in self.pieces:
             if piece and not self.outside[i] and not any(self.tags[k] == "a" for k in (i, self.parents[i])):
                 size = len("".join(piece.split()))
                 total += size
+                unmarked += size * (self.marks[i] <= {"<form>"})
                 for mark in self.marks[i]:
                     marked[mark] += size
+        wide = {mark for mark, size in marked.items() if 2 * size >= total}
+        if unmarked > min(STRAY, STRAY_SHARE * total):
+            wide &= {"<form>"}
+        self.outside = [out or bool(marks - wide) for out, marks in zip(self.outside, self.marks)]
 
-        def is_sign(mark: str) -> bool:
-            share = 0.9 if mark in READERS else 0.5
-            return marked[mark] < share * total or marked[mark] < min(total, SHORT) or not total
-
-        signs = {mark for mark in frozenset().union(*set(self.marks)) if is_sign(mark)}
-        self.outside = [out or not signs.isdisjoint(marks) for out, marks in zip(self.outside, self.marks)]
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections like ``<![if ..]>`` and ``<![CDATA[`` are comments in HTML."""
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -189,15 +197,11 @@ def _main_nodes(page: _Page) -> set[int]:
     path = [best]
     while path[-1] != body and page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])
-    for names in (("article",), ("main",)):
-        if within := [i for i in path if page.tags[i] in names]:
-            return {within[-1]}
-    # Take in what stands beside the node, as long as its surroundings hold few links.
+    for name in ("article", "main"):
+        if named := [i for i in range(n) if page.tags[i] == name and not page.outside[i] and chars[i]]:
+            # Previews of other articles are mostly links.
+            return {i for i in named if 3 * link_chars[i] <= chars[i]} or set(named)
     threshold = min(densities[i] for i in path)
-    for above in path[1:-1]:
-        if 3 * (link_chars[above] - link_chars[best]) > chars[above] - chars[best]:
-            break
-        best = above
     # From the body down, each part that is dense enough adds its own best node, and headings beside it stay.
     top = list(range(n))  # the node of the largest sum in each subtree, the outermost of equals
     for i in range(n - 1, 0, -1):
