@@ -315,7 +315,9 @@ def reject_unit_bookings(
     st = _ids(stations).withColumn("_st", F.lit(True))
     wo = _ids(work_orders).withColumn("_wo", F.lit(True))
     b = bookings.join(st, bookings.station_id == st._ref_id, "left").drop("_ref_id")
-    b = b.join(wo, b.workorder_id == wo._ref_id, "left").drop("_ref_id")
+    # Bookings without an order match none; their own ids spread them over the join's tasks.
+    order = F.coalesce("workorder_id", F.col("id").cast("bigint"))
+    b = b.join(wo, (order == F.col("_ref_id")) & F.col("workorder_id").isNotNull(), "left").drop("_ref_id")
     reason = (
         F.when(F.col("date_of_booking").isNull(), "missing booking time")
         .when(F.col("_st").isNull(), "unknown station")
