@@ -241,7 +241,9 @@ def near_duplicates(
         "signatures",
     )
     copies = written(signed.groupBy("digest").agg(F.min("doc").alias("first")), "copies")
-    originals = signed.join(copies.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi")
+    # One id for each different text: too many to send to every task, though their file looks small.
+    firsts = copies.select(F.col("first").alias("doc")).distinct().hint("merge")
+    originals = signed.join(firsts, "doc", "left_semi")
     members = originals.select("doc", F.explode(F.arrays_zip("band", "near")).alias("in")).select("doc", "in.*")
     size_of = F.count("*").over(Window.partitionBy("band"))
     shared = written(members.withColumn("n", size_of).where("n > 1"), "buckets")
