@@ -1,16 +1,5 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-from __future__ import annotations
+from oeeforge.sources.writers import written
 
-from pyspark.sql import DataFrame
-
-from oeeforge.sources.writers import new_run_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the checkpoint folder
-    and read it back: the lineage ends there, so lost executors cost no
-    recomputation, and Spark knows the table's size for its joins."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["written"]

@@ -20,7 +20,7 @@ from oeeforge.functions import utc_day
 from oeeforge.functions.columns import MICROS_PER_DAY
 from oeeforge.operators import ingest, losses, oee, quality, repair
 from oeeforge.plans.context import Landing
-from oeeforge.plans.loads import apply_event_batch, replace_later_copies, store_bookings
+from oeeforge.plans.loads import apply_event_batch, merge_bookings, on_days, store_bookings
 from oeeforge.sources import (
     full_refresh,
     insert_if_absent,
@@ -36,6 +36,8 @@ from oeeforge.sources import (
 )
 
 DAY_STATION = ["production_day", "station_id"]
+#: What the daily KPIs read of the stored bookings.
+COUNTED = "station_id long, date_of_booking timestamp, state string, booking_day date"
 CYCLE_TIMES = (
     "booking_day date, station_id long, measured_bookings long, min_cycle_time double, max_cycle_time double, "
     "cycle_times binary"
@@ -314,18 +316,16 @@ def incremental_kpi_refresh(
         # Literal bounds, so that Parquet skips what arrived at other times.
         since, until = (F.timestamp_micros(F.lit(n * batch_days * MICROS_PER_DAY)) for n in (b, b + 1))
         part = raw.where((F.col("loaded_at") >= since) & (F.col("loaded_at") < until))
-        loaded = ingest.load_unit_bookings(part, stations, work_orders, arrival=True)
-        valid = materialize(loaded.withColumn("booking_day", utc_day("date_of_booking")))
-        # From all valid rows, not only the inserted: a replay after a stop inserts none.
-        touched = valid.select("booking_day", "station_id")
-        store_bookings(spark, valid, fact)
-        if not valid.isEmpty():
-            replaced = replace_later_copies(spark, valid, fact, f"{out}/_replaced/batch={b}/rows={n_rows}")
-            touched = touched.unionByName(replaced)
-        affected = stored_rows(spark, fact, valid).join(touched.distinct(), ["booking_day", "station_id"], "left_semi")
+        touched = merge_bookings(spark, part, fact, f"{out}/_replaced/batch={b}/rows={n_rows}", stations, work_orders)
+        touched = materialize(touched.distinct())
+        # Counted before the match with stations, so the fact's own rows are not shuffled.
+        affected = on_days(spark.read.schema(COUNTED).parquet(fact), touched)
+        counts = oee.daily_booking_counts(affected).join(
+            touched.withColumnRenamed("booking_day", "production_day"), DAY_STATION, "left_semi"
+        )
         upsert(
             spark,
-            quality.quality_kpi_daily(affected.drop("booking_day", "loaded_at"), stations),
+            materialize(quality.quality_kpi_from_counts(counts, stations)),
             kpi,
             DAY_STATION,
             ["production_day"],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oeeforge.functions import utc_day
 from oeeforge.operators import ingest
 from oeeforge.operators.ingest import BOOKING_KEY, INTERVAL_KEY
-from oeeforge.sources import insert_if_absent, materialize, path_exists, stored_rows, upsert
+from oeeforge.sources import append, insert_if_absent, materialize, path_exists, stored_rows, upsert, written
 
 BOOKINGS = "bookings"
 ACCEPTED = "accepted_events"
@@ -56,6 +56,42 @@ def replace_later_copies(spark: SparkSession, valid: DataFrame, path: str, noted
     return spark.read.schema(day_station).parquet(noted)
 
 
+def on_days(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Stored bookings of the days in ``touched`` (booking_day, ...).  A list
+    of days is small, so only their folders are read and no row moves."""
+    return stored.join(F.broadcast(touched.select("booking_day").distinct()), "booking_day", "left_semi")
+
+
+def merge_bookings(
+    spark: SparkSession, batch: DataFrame, path: str, noted: str, stations: DataFrame, work_orders: DataFrame
+) -> DataFrame:
+    """Merge a batch of landing bookings into the stored fact, which keeps
+    the copy of each key that was loaded first.
+
+    Of the stored rows only keys and arrival times are compared with the
+    batch; whole rows are read again only for copies that the batch replaces
+    (see :func:`replace_later_copies`, also for ``noted``).  Returns the
+    (booking_day, station_id) that the batch touches, whether written now or,
+    before a stop, already."""
+    valid = ingest.load_unit_bookings(batch, stations, work_orders, arrival=True)
+    valid = valid.withColumn("booking_day", utc_day("date_of_booking"))
+    columns = valid.columns
+    stored = F.lit(None).cast("boolean").alias("_stored"), F.lit(None).cast("timestamp").alias("_last")
+    if path_exists(spark, path):
+        ids = batch.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
+        near = stored_rows(spark, path, valid).where(F.col("booking_id").between(ids["low"], ids["high"]))
+        copies = near.groupBy(*BOOKING_KEY).agg(F.max("loaded_at").alias("_last")).withColumn("_stored", F.lit(True))
+        valid, stored = valid.join(copies, BOOKING_KEY, "left"), ("_stored", "_last")
+    valid = written(valid.select(*columns, *stored), "booking_batch")
+    touched = valid.select("booking_day", "station_id")
+    not_later = F.col("_stored") & ~F.coalesce(F.col("loaded_at") > F.col("_last"), F.lit(False))
+    earlier = written(valid.where(not_later).select(*columns), "earlier_copies")
+    append(valid.where("_stored IS NULL").select(*columns), path, ["booking_day"])
+    if earlier.isEmpty() and not path_exists(spark, f"{noted}/_SUCCESS"):
+        return touched
+    return touched.unionByName(replace_later_copies(spark, earlier, path, noted))
+
+
 def apply_booking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, stations, work_orders) -> DataFrame:
     """One micro-batch of landing bookings: quarantine rejects, insert new
     keys into the stored fact, and replace stored copies that were loaded

@@ -3,6 +3,7 @@
 from oeeforge.sources.maintenance import add_column_if_absent, delete_using, update_from, update_where
 from oeeforge.sources.tables import LANDING_TABLES, read_table, read_tables
 from oeeforge.sources.writers import (
+    append,
     checkpoint_root,
     full_refresh,
     insert_if_absent,
@@ -15,9 +16,11 @@ from oeeforge.sources.writers import (
     stored_rows,
     upsert,
     write_time_partitioned,
+    written,
 )
 
 __all__ = [
+    "append",
     "LANDING_TABLES",
     "add_column_if_absent",
     "delete_using",
@@ -37,4 +40,5 @@ __all__ = [
     "stored_rows",
     "upsert",
     "write_time_partitioned",
+    "written",
 ]

@@ -75,6 +75,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint folder
+    and read it back: the lineage ends there, so lost executors cost no
+    recomputation, and Spark knows the table's size for its joins."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -122,6 +131,11 @@ def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None)
     w.parquet(path)
 
 
+def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Add the rows of ``df``, whose keys the table at ``path`` lacks."""
+    _write(df, path, "append", partition_by)
+
+
 def _within_batch_range(existing: DataFrame, batch: DataFrame, range_keys: list[str]) -> DataFrame:
     """Stored rows whose ``range_keys`` lie within the batch's min/max:
     the only ones that can share a key with it.  The bounds are literal
