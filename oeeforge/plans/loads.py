@@ -97,20 +97,12 @@ def apply_booking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ou
     keys into the stored fact, and replace stored copies that were loaded
     later than the batch's.
 
-    Returns the (booking_day, station_id) that the batch touches, whether
-    written now or, before a stop, already."""
+    Returns the (booking_day, station_id) that the batch touches."""
     rejects = ingest.reject_unit_bookings(batch, stations, work_orders)
     rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
         f"{out}/quarantine/batch_id={batch_id}"
     )
-    loaded = ingest.load_unit_bookings(batch, stations, work_orders, arrival=True)
-    valid = materialize(loaded.withColumn("booking_day", utc_day("date_of_booking")))
-    touched = valid.select("booking_day", "station_id")
-    if valid.isEmpty():
-        return touched
-    path = f"{out}/{BOOKINGS}"
-    store_bookings(spark, valid, path)
-    return touched.unionByName(replace_later_copies(spark, valid, path, f"{out}/replaced/batch_id={batch_id}"))
+    return merge_bookings(spark, batch, f"{out}/{BOOKINGS}", f"{out}/replaced/batch_id={batch_id}", stations, work_orders)
 
 
 def _predecessors(acc: DataFrame, mins: DataFrame, new_first: DataFrame, lookback_days: int) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from oeeforge.functions import utc_day
 from oeeforge.operators import ingest, oee
-from oeeforge.plans.loads import BOOKINGS, INTERVALS, apply_booking_batch, apply_event_batch
-from oeeforge.sources import materialize, new_run_dir, path_exists, read_table, stored_rows, upsert
+from oeeforge.plans.loads import BOOKINGS, INTERVALS, apply_booking_batch, apply_event_batch, on_days
+from oeeforge.sources import materialize, new_run_dir, path_exists, read_table, stored_rows, upsert, written
 from oeeforge.sources.tables import table_path
 
 DAY_STATION = ["production_day", "station_id"]
@@ -107,7 +107,8 @@ def refresh_oee_days(spark: SparkSession, out: str, pairs: DataFrame) -> None:
     pairs = materialize(pairs.distinct())
     rng = pairs.groupBy("station_id").agg(F.min("production_day").alias("_d0"), F.max("production_day").alias("_d1"))
     last_day = rng.agg(F.max("_d1")).first()[0]
-    iv = spark.read.parquet(int_path).where(F.col("start_day") <= F.lit(last_day)).join(rng, "station_id")
+    iv = spark.read.parquet(int_path).where(F.col("start_day") <= F.lit(last_day))
+    iv = iv.join(F.broadcast(rng), "station_id")  # one row for each station
     iv = iv.where((utc_day("event_time") <= F.col("_d1")) & (utc_day("end_time") >= F.col("_d0")))
     iv = iv.drop("_d0", "_d1", "start_day")
     bk = spark.createDataFrame(
@@ -117,10 +118,9 @@ def refresh_oee_days(spark: SparkSession, out: str, pairs: DataFrame) -> None:
         "booking_day date",
     )
     if path_exists(spark, bk_path):
-        days = pairs.withColumnRenamed("production_day", "booking_day")
-        bk = stored_rows(spark, bk_path, bk).join(days, ["booking_day", "station_id"], "left_semi")
+        bk = on_days(stored_rows(spark, bk_path, bk), pairs.withColumnRenamed("production_day", "booking_day"))
     bk = bk.select(*ingest.BOOKING_COLUMNS)
-    e9 = oee.oee_daily_split(iv, bk).join(pairs, DAY_STATION, "left_semi")
+    e9 = materialize(oee.oee_daily_split(iv, bk).join(pairs, DAY_STATION, "left_semi"))
     upsert(spark, e9, f"{out}/{OEE}", DAY_STATION, ["production_day"], replace_keys=pairs, check_keys=False)
 
 
@@ -146,7 +146,7 @@ def oee_stream_query(
     ).unionByName(bk.select(F.lit(None).cast(ev.schema).alias("event"), F.struct(*bk.columns).alias("booking")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = written(batch, "arrivals")
         events = batch.where(F.col("event").isNotNull()).select("event.*")
         books = batch.where(F.col("booking").isNotNull()).select("booking.*")
         touched = []
