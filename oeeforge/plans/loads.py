@@ -115,7 +115,7 @@ def _predecessors(acc: DataFrame, mins: DataFrame, new_first: DataFrame, lookbac
 
     def latest(rows: DataFrame, stations: DataFrame) -> DataFrame:
         return (
-            rows.join(stations, "station_id")
+            rows.join(F.broadcast(stations), "station_id")
             .where(F.col("event_time") < F.col("_min_new"))
             .groupBy("station_id")
             .agg(F.max("event_time").alias("_pred"))
@@ -151,7 +151,7 @@ def apply_event_batch(
     state time may have changed, old and new interval spans included.
     """
     valid = ingest.valid_condition_events(batch, stations, conditions)
-    new_first = materialize(ingest.first_arrivals(valid).withColumn("start_day", utc_day("event_time")))
+    new_first = written(ingest.first_arrivals(valid).withColumn("start_day", utc_day("event_time")), "first_arrivals")
     if new_first.isEmpty():
         return None
     acc_path, int_path = f"{out}/{ACCEPTED}", f"{out}/{table}"
@@ -164,7 +164,7 @@ def apply_event_batch(
         ).withColumn("start_day", utc_day("event_time"))
         upsert(spark, merged, acc_path, ["start_day", *INTERVAL_KEY], ["start_day"], check_keys=False)
     else:
-        insert_if_absent(spark, new_first, acc_path, ["start_day", *INTERVAL_KEY], ["start_day"])
+        append(new_first, acc_path, ["start_day"])
     acc = spark.read.parquet(acc_path)
     mins = materialize(new_first.groupBy("station_id").agg(F.min("event_time").alias("_min_new")))
     pred = _predecessors(acc, mins, new_first, lookback_days)
@@ -174,11 +174,12 @@ def apply_event_batch(
     first_day = bounds.agg(F.min(utc_day("_from"))).first()[0]
     rows = (
         acc.where(F.col("start_day") >= F.lit(first_day))
-        .join(bounds, "station_id")
+        .join(F.broadcast(bounds), "station_id")  # one row for each station
         .where(F.col("event_time") >= F.col("_from"))
     )
-    reclosed = materialize(
-        ingest.close_first_arrivals(rows.drop("_from", "start_day")).withColumn("start_day", utc_day("event_time"))
+    reclosed = written(
+        ingest.close_first_arrivals(rows.drop("_from", "start_day")).withColumn("start_day", utc_day("event_time")),
+        "intervals",
     )
     old_end, noted = None, f"{out}/old_ends/batch_id={batch_id}"
     if path_exists(spark, f"{noted}/_SUCCESS"):
